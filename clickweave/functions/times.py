@@ -18,7 +18,6 @@ ACTION_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 ACTION_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
 
 
-
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -55,6 +54,11 @@ def epoch_micros(ts_ntz: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch(), ts_ntz)
 
 
+def floor_seconds(micros: Column) -> Column:
+    """Whole seconds in a microsecond count, rounded down (also below zero)."""
+    return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``; both are whole-second values."""
     return F.timestamp_diff("SECOND", start, end)
