@@ -138,3 +138,35 @@ def daily_histogram(profile: DataFrame) -> DataFrame:
         pick.cast("bigint").alias("sessions"),
         F.col("b.position").alias("position"),
     )
+
+
+def session_length_by_band(actions: DataFrame, bands: DataFrame) -> DataFrame:
+    """Per user band: sessions, mean elapsed seconds and mean distinct pages.
+
+    ``bands`` holds ``user_id, age_band``, one row per user record. A band's
+    cohort is the actions of its users; a session is summarized per band from
+    the band's rows only. Rows first reduce to one per (session, user, page)
+    with that group's first and last time, so the join with the user records
+    moves those rows instead of every action.
+    """
+    ts = action_ts(actions)
+    per_page = (
+        actions.where(F.col("session_id").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("session_id", "user_id", "page_id")
+        .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+    )
+    per_band = (
+        per_page.join(bands, "user_id", "inner")
+        .groupBy("age_band", "session_id")
+        .agg(
+            F.min("_first").alias("start_time"),
+            F.max("_last").alias("end_time"),
+            F.count_distinct("page_id").alias("page_count"),
+        )
+        .where(F.col("start_time").isNotNull())
+    )
+    return per_band.groupBy("age_band").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg(seconds_between(F.col("start_time"), F.col("end_time"))).alias("avg_duration_s"),
+        F.avg("page_count").alias("avg_page_count"),
+    )
