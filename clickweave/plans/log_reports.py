@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave import sources
-from clickweave.operators import category_mix, cooccurrence, pages, sessions, traffic
+from clickweave.operators import category_mix, cooccurrence, pages, sessions, sketches, traffic
 
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +102,20 @@ def crawler_free_top_categories(spark: SparkSession, data_dir: str) -> DataFrame
 def session_length_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     bands = category_mix.banded_users(sources.site_users(spark, data_dir))
     return sessions.session_length_by_band(_actions(spark, data_dir), bands)
+
+
+def approx_distinct_users_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_users_per_category(_actions(spark, data_dir))
+
+
+def approx_distinct_sessions_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_sessions_per_hour(_actions(spark, data_dir))
+
+
+def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    profile = sessions.session_profile(sessions.session_summary(_actions(spark, data_dir)))
+    return sketches.approx_duration_quantiles(profile)
+
+
+def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_pages(_actions(spark, data_dir))
