@@ -3,10 +3,11 @@ orphaned and conflicting user records, and shared session ids."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.times import epoch_micros, floor_seconds, parse_action_time
+from clickweave.operators.graphs import connected_components
 from clickweave.schema import ACTION_COLUMNS, ACTION_IDENTITY, USER_COLUMNS
 
 
@@ -118,3 +119,22 @@ def shared_session_ids(actions: DataFrame) -> DataFrame:
         .agg(F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("actions"))
     )
     return per_session.where(F.col("users") >= 2)
+
+
+def linked_user_groups(actions: DataFrame) -> DataFrame:
+    """Users linked through shared session ids, grouped transitively.
+
+    Only sessions used by two or more users can link anyone, so the graph is
+    built from those sessions alone: each such session links its users to its
+    smallest user id (a star, not all pairs), which keeps the same components.
+    """
+    pairs = actions.where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull()).select(
+        "session_id", "user_id"
+    ).distinct()
+    hub = pairs.groupBy("session_id").agg(F.min("user_id").alias("hub"), F.count(F.lit(1)).alias("users"))
+    star = pairs.join(hub.where(F.col("users") >= 2), "session_id").select(
+        F.col("hub").alias("a"), F.col("user_id").alias("b")
+    )
+    components = connected_components(star)
+    sized = components.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy("component")))
+    return sized.select(F.col("vertex").alias("user_id"), F.col("component").alias("group_id"), "group_size")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave import sources
-from clickweave.operators import category_mix, cooccurrence, pages, sessions, sketches, traffic
+from clickweave.operators import category_mix, cooccurrence, graphs, pages, quality, sessions, sketches, traffic
 
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +119,11 @@ def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> Dat
 
 def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_top_pages(_actions(spark, data_dir))
+
+
+def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.page_rank(pages.page_transitions(_actions(spark, data_dir)))
+
+
+def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.linked_user_groups(_actions(spark, data_dir))
