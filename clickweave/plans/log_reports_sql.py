@@ -228,3 +228,9 @@ SELECT age_band, count(*) AS sessions, avg(date_diff('second', start_time, end_t
   avg(page_count) AS avg_page_count
 FROM s GROUP BY age_band
 """
+
+MERGE_DAILY_SESSION_SUMMARY_SQL = f"""
+SELECT session_id, min(ts) AS start_time, max(ts) AS end_time, count(DISTINCT page_id) AS page_count,
+  count(DISTINCT ({IDENTITY_COLUMNS})) AS actions
+FROM {TIMED} WHERE session_id IS NOT NULL GROUP BY session_id HAVING min(ts) IS NOT NULL
+"""
