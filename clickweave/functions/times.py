@@ -50,6 +50,12 @@ def epoch_millis(ts_ntz: Column) -> Column:
     return F.timestamp_diff("MILLISECOND", _epoch(), ts_ntz)
 
 
+def ntz_from_instant(ts: Column) -> Column:
+    """The UTC wall-clock time of an instant, as ``timestamp_ntz``; no
+    session time zone takes part."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
+
+
 def epoch_micros(ts_ntz: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch(), ts_ntz)
 

@@ -234,3 +234,40 @@ SELECT session_id, min(ts) AS start_time, max(ts) AS end_time, count(DISTINCT pa
   count(DISTINCT ({IDENTITY_COLUMNS})) AS actions
 FROM {TIMED} WHERE session_id IS NOT NULL GROUP BY session_id HAVING min(ts) IS NOT NULL
 """
+
+STREAM_INGEST_ACTIONS_SQL = f"""
+SELECT CAST(try_strptime(f.action_date, '%Y-%m-%d') AS DATE) AS action_date, user_id, session_id, page_id,
+  ({VALID_TIME}) AS action_time, action, search_keyword, click_category_id, click_product_id,
+  order_category_id, order_product_id, pay_category_id, pay_product_id, f.arrival_ts
+FROM (
+  SELECT {IDENTITY_COLUMNS}, min({{'arrival_ts': arrival_ts, 'action_date': action_date}}) AS f
+  FROM visit_actions GROUP BY ALL
+)
+WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND ({VALID_TIME}) IS NOT NULL
+  AND action IN ('click', 'searchkeys', 'order', 'pay')
+"""
+
+STREAM_CATEGORY_COUNTS_SQL = f"""
+SELECT category_id, count(*) FILTER (WHERE action = 'click') AS click_count,
+  count(*) FILTER (WHERE action = 'order') AS order_count, count(*) FILTER (WHERE action = 'pay') AS pay_count
+FROM {CAT_ROWS} WHERE category_id IS NOT NULL GROUP BY category_id
+"""
+
+STREAM_TOP_CATEGORIES_SQL = f"""
+SELECT category_id, click_count, order_count, pay_count,
+  CAST(row_number() OVER (ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id) AS INTEGER) AS rank
+FROM ({STREAM_CATEGORY_COUNTS_SQL}) WHERE click_count > 0 AND order_count > 0 AND pay_count > 0
+QUALIFY rank <= 10
+"""
+
+STREAM_HOURLY_ACTION_COUNTS_SQL = f"""
+SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end, action,
+  count(*) AS actions
+FROM {TIMED} WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_ACTIVE_SESSIONS_SQL = f"""
+SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS window_start, time_bucket(INTERVAL 10 MINUTE, ts) + INTERVAL 10 MINUTE AS window_end,
+  count(DISTINCT session_id) AS sessions, count(DISTINCT user_id) AS users
+FROM {TIMED} WHERE ts IS NOT NULL GROUP BY ALL
+"""

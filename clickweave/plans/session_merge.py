@@ -39,7 +39,7 @@ from clickweave import sources
 from clickweave.operators.sessions import action_ts
 from clickweave.schema import ACTION_IDENTITY
 from clickweave.session import checkpoint_root
-from clickweave.sinks.warehouse import database_for, overwrite_partitions
+from clickweave.sinks.warehouse import database_for, overwrite_partitions, read_or_empty
 
 DEFAULT_BUCKETS = 64
 
@@ -69,12 +69,7 @@ LEDGER_SCHEMA = StructType([StructField("merged_day", StringType())])
 
 
 def _read(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(location).select(*[f.name for f in schema.fields])
-    except Exception as err:  # a table that does not exist yet reads as empty
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+    return read_or_empty(spark, location, schema)
 
 
 def _materialize(frame: DataFrame) -> DataFrame:

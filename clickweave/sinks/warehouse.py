@@ -9,6 +9,7 @@ at job commit and leaves the other days alone.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,3 +40,13 @@ def read_partitioned(spark: SparkSession, location: str, schema: StructType) ->
     """A partitioned table read with its declared schema, columns in schema
     order (Spark appends partition columns last otherwise)."""
     return spark.read.schema(schema).parquet(location).select(*[F.col(f.name) for f in schema.fields])
+
+
+def read_or_empty(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """As ``read_partitioned``; a table not written yet reads as empty."""
+    try:
+        return read_partitioned(spark, location, schema)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
