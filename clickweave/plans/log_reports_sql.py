@@ -271,3 +271,16 @@ SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS window_start, time_bucket(INTERVAL
   count(DISTINCT session_id) AS sessions, count(DISTINCT user_id) AS users
 FROM {TIMED} WHERE ts IS NOT NULL GROUP BY ALL
 """
+
+STREAM_QUARANTINE_SQL = f"""
+SELECT f.action_date, {IDENTITY_COLUMNS}, f.arrival_ts, reason FROM (
+  SELECT *, CASE WHEN user_id IS NULL THEN 'null_user_id'
+      WHEN session_id IS NULL THEN 'null_session_id'
+      WHEN ({VALID_TIME}) IS NULL THEN 'bad_action_time'
+      WHEN action IS NULL OR action NOT IN ('click', 'searchkeys', 'order', 'pay') THEN 'bad_action' END AS reason
+  FROM (
+    SELECT {IDENTITY_COLUMNS}, min({{'arrival_ts': arrival_ts, 'action_date': action_date}}) AS f
+    FROM visit_actions GROUP BY ALL
+  )
+) WHERE reason IS NOT NULL
+"""

@@ -22,7 +22,8 @@ COHORT_MAX_AGE = 50
 
 def _setup(spark: SparkSession, data_dir: str, query: str, max_files_per_trigger: int | None = None):
     stream = action_stream(spark, table_stream_path(data_dir), max_files_per_trigger)
-    return stream, database_for(spark, data_dir), stream_checkpoint(spark, data_dir, query)
+    tables = database_for(spark, data_dir)
+    return stream, tables, stream_checkpoint(spark, data_dir, tables, query)
 
 
 def stream_ingest_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +33,9 @@ def stream_ingest_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream ingest's quarantine output so far."""
-    tables = database_for(spark, data_dir)
+    """Run the stream ingest over what has arrived; its quarantine output."""
+    stream, tables, checkpoint = _setup(spark, data_dir, "stream_ingest_actions")
+    reports.start_ingest(stream, tables, checkpoint)
     return read_or_empty(spark, f"{tables}/stream_visit_actions_quarantine", reports.QUARANTINED).drop("batch_id")
 
 

@@ -30,10 +30,12 @@ def action_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def stream_checkpoint(spark: SparkSession, data_dir: str, query: str) -> str:
-    """The checkpoint folder of one streaming query over one source folder,
-    under the cluster's shared ``spark.checkpoint.dir``."""
-    return f"{checkpoint_root(spark)}/clickweave_{dataset_tag(data_dir)}/streams/{query}"
+def stream_checkpoint(spark: SparkSession, data_dir: str, tables: str, query: str) -> str:
+    """The checkpoint folder of one streaming query, under the cluster's
+    shared ``spark.checkpoint.dir``. It is named after both the source folder
+    and the output location: a checkpoint records what was written where, so
+    the same source feeding another output starts its own."""
+    return f"{checkpoint_root(spark)}/clickweave_{dataset_tag(data_dir)}/streams/{dataset_tag(tables)}/{query}"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
