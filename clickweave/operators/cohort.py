@@ -76,34 +76,54 @@ def cohort_actions(
     return dated.join(members, "user_id", "inner").select(*actions.columns)
 
 
-def task_cohort(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
-    """The cohorts of many tasks in one plan, each row tagged with ``task_id``.
+def user_tasks(users: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Each user record matched to every task whose age range holds its age:
+    ``user_id, task_id, min_date, max_date``.
 
     ``tasks`` holds ``task_id, min_age, max_age, min_date, max_date`` of valid
-    tasks, at most ``MAX_TASKS_PER_BATCH`` rows (the caller checks). The log is
-    scanned and joined to the users once; each joined row is then matched to
-    every task whose age and date ranges contain it, against the broadcast task
-    table. Downstream aggregates group by ``task_id`` so all tasks share each
-    shuffle.
+    tasks, at most ``MAX_TASKS_PER_BATCH`` rows (the caller checks), so it is
+    broadcast and the range test runs on the user table only. The log then
+    meets the tasks through an equi-join on ``user_id``.
     """
-    members = users.where(F.col("age").isNotNull()).select("user_id", "age")
-    joined = actions.join(members, "user_id", "inner")
-    day = action_day(actions)
     t = F.broadcast(
         tasks.select(
             "task_id",
             F.col("min_age").alias("_min_age"),
             F.col("max_age").alias("_max_age"),
-            F.col("min_date").alias("_min_date"),
-            F.col("max_date").alias("_max_date"),
+            "min_date",
+            "max_date",
         )
     )
-    cond = (
-        F.col("age").between(F.col("_min_age"), F.col("_max_age"))
-        & (F.col("_min_date").isNull() | (day >= F.col("_min_date")))
-        & (F.col("_max_date").isNull() | (day <= F.col("_max_date")))
+    members = users.where(F.col("age").isNotNull()).select("user_id", "age")
+    matched = members.join(t, F.col("age").between(F.col("_min_age"), F.col("_max_age")), "inner")
+    # Hash-partitioned by user: whichever side the join later broadcasts, the
+    # fan-out runs in as many tasks as there are shuffle partitions, and a
+    # sort-merge join finds this side already placed.
+    return matched.select("user_id", "task_id", "min_date", "max_date").repartition("user_id")
+
+
+def in_task_dates(day: Column) -> Column:
+    """The task's optional, inclusive bounds on the log day."""
+    return (F.col("min_date").isNull() | (day >= F.col("min_date"))) & (
+        F.col("max_date").isNull() | (day <= F.col("max_date"))
     )
-    return joined.join(t, cond, "inner").select("task_id", *[c for c in actions.columns])
+
+
+def fan_out(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """Rows (with ``user_id`` and the log day as a date in ``day``) repeated
+    once per matching (user record, task) pair whose date bounds hold the
+    day; adds ``task_id``. Rows are expected to be reduced per user and day
+    already, so that a heavy user reaches the join as a few rows, and the day
+    is parsed once per row before the fan-out multiplies them."""
+    joined = rows.join(matches, "user_id", "inner")
+    return joined.where(in_task_dates(F.col("day"))).drop("min_date", "max_date")
+
+
+def task_cohort(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The cohorts of many tasks in one plan, each row tagged with ``task_id``:
+    every action row once per matching user record and task."""
+    dated = actions.withColumn("day", action_day(actions))
+    return fan_out(dated, user_tasks(users, tasks)).select("task_id", *actions.columns)
 
 
 def raw_action_columns(df: DataFrame) -> list[str]:

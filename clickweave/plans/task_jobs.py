@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave import sources
+from clickweave.functions.actions import is_action
 from clickweave.operators import categories, cohort, sampling, sessions
 from clickweave.plans.tasks import TaskParams, load_task, task_frame, task_params
 from clickweave.session import dataset_tag, warehouse_root
@@ -48,6 +49,75 @@ def _batches(params: list[TaskParams], size: int) -> list[list[TaskParams]]:
     return [params[i : i + size] for i in range(0, len(params), size)]
 
 
+def task_session_summary(actions: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per task and session of its cohort: first and last valid time and
+    distinct pages (sessions without a valid time drop out).
+
+    The log is first reduced to one row per (user, day, session, page), so
+    the fan-out to tasks multiplies those rows, not every action.
+    """
+    ts = sessions.action_ts(actions)
+    per_page = (
+        actions.where(F.col("session_id").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("user_id", cohort.action_day(actions).alias("day"), "session_id", "page_id")
+        .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+    )
+    return (
+        cohort.fan_out(per_page, matches)
+        .groupBy("task_id", "session_id")
+        .agg(
+            F.min("_first").alias("start_time"),
+            F.max("_last").alias("end_time"),
+            F.count_distinct("page_id").alias("page_count"),
+        )
+        .where(F.col("start_time").isNotNull())
+    )
+
+
+def task_category_counts(actions: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per task and category: click, order and pay rows of the cohort,
+    counted per (user, day) before the fan-out to tasks."""
+    dated = actions.where(F.col("user_id").isNotNull()).withColumn("day", cohort.action_day(actions))
+    rows = categories.action_categories(dated, by=("user_id", "day"))
+    per_user_day = rows.groupBy("user_id", "day", "category_id").agg(
+        *[F.count_if(F.col("action") == F.lit(a)).alias(f"{a}_count") for a in ("click", "order", "pay")]
+    )
+    return (
+        cohort.fan_out(per_user_day, matches)
+        .groupBy("task_id", "category_id")
+        .agg(*[F.sum(f"{a}_count").cast("bigint").alias(f"{a}_count") for a in ("click", "order", "pay")])
+    )
+
+
+def task_top_clicks(actions: DataFrame, matches: DataFrame, top: DataFrame) -> DataFrame:
+    """One row per cohort click on one of its task's leading categories,
+    with that category's click total. ``top`` holds at most ten rows per task
+    of the batch, so it is broadcast; clicks on categories that lead no task
+    are dropped before the fan-out."""
+    leaders = F.broadcast(top.select("task_id", "category_id", "click_count"))
+    leading = F.broadcast(top.select("category_id").distinct())
+    clicks = (
+        actions.where(
+            is_action("click")
+            & F.col("session_id").isNotNull()
+            & F.col("click_category_id").isNotNull()
+            & F.col("user_id").isNotNull()
+        )
+        .select(
+            "user_id",
+            cohort.action_day(actions).alias("day"),
+            "session_id",
+            F.col("click_category_id").alias("category_id"),
+        )
+        .join(leading, "category_id", "left_semi")
+    )
+    return (
+        cohort.fan_out(clicks, matches)
+        .join(leaders, ["task_id", "category_id"], "inner")
+        .select("task_id", "category_id", "session_id", "click_count")
+    )
+
+
 def write_task_reports(
     spark: SparkSession,
     actions: DataFrame,
@@ -59,9 +129,8 @@ def write_task_reports(
     for batch in _batches(params, cohort.MAX_TASKS_PER_BATCH):
         ids = [p.task_id for p in batch]
         tasks = task_frame(spark, batch)
-        members = cohort.task_cohort(actions, users, tasks)
-
-        profile = sessions.session_profile(sessions.session_summary(members, BY)).persist(StorageLevel.MEMORY_AND_DISK)
+        matches = cohort.user_tasks(users, tasks).persist(StorageLevel.MEMORY_AND_DISK)
+        profile = sessions.session_profile(task_session_summary(actions, matches)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stats = sessions.histogram_for_keys(sessions.session_histogram(profile, BY), tasks, BY)
             replace_task_partitions(stats, database, "session_aggr_stat", ids)
@@ -69,17 +138,18 @@ def write_task_reports(
             quotas = sampling.hourly_quota(sessions.sessions_per_hour(profile, BY), SAMPLE_TARGET, BY)
             sample = sampling.stratified_session_sample(profile, quotas, SAMPLE_TARGET, SAMPLE_SEED, BY)
             replace_task_partitions(sample, database, "session_random_extract", ids)
-        finally:
             profile.unpersist()
 
-        scores = categories.category_scores(categories.category_action_counts(members, BY))
-        top = categories.top_categories(scores, TOP_CATEGORIES, BY)
-        replace_task_partitions(top, database, "top10_category", ids)
+            scores = categories.category_scores(task_category_counts(actions, matches))
+            top = categories.top_categories(scores, TOP_CATEGORIES, BY)
+            replace_task_partitions(top, database, "top10_category", ids)
 
-        # The written ranking (at most ten rows per task) drives the click report.
-        written_top = read_report(spark, database, "top10_category", ids)
-        clicks = categories.top_category_clicks(members, written_top, BY)
-        replace_task_partitions(clicks, database, "top10_category_session", ids)
+            # The written ranking (at most ten rows per task) drives the click report.
+            written_top = read_report(spark, database, "top10_category", ids)
+            replace_task_partitions(task_top_clicks(actions, matches, written_top), database, "top10_category_session", ids)
+        finally:
+            profile.unpersist()
+            matches.unpersist()
 
 
 def run_session_task(
@@ -144,11 +214,20 @@ def task_cohort_sizes(actions: DataFrame, users: DataFrame, tasks: DataFrame) ->
     frames = []
     for batch in _batches(params, cohort.MAX_TASKS_PER_BATCH):
         bounds = task_frame(spark, batch)
-        members = cohort.task_cohort(actions, users, bounds)
-        sizes = members.groupBy("task_id").agg(
-            F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("actions")
+        matches = cohort.user_tasks(users, bounds)
+        per_user_day = (
+            actions.where(F.col("user_id").isNotNull())
+            .groupBy("user_id", cohort.action_day(actions).alias("day"))
+            .agg(F.count(F.lit(1)).alias("_rows"))
+        )
+        sizes = (
+            cohort.fan_out(per_user_day, matches)
+            .groupBy("task_id")
+            .agg(F.count_distinct("user_id").alias("users"), F.sum("_rows").alias("actions"))
+        )
+        session_counts = task_session_summary(actions, matches).groupBy("task_id").agg(
+            F.count(F.lit(1)).alias("sessions")
         )
-        session_counts = sessions.session_summary(members, BY).groupBy("task_id").agg(F.count(F.lit(1)).alias("sessions"))
         frames.append(
             bounds.select("task_id")
             .join(sizes, "task_id", "left")

@@ -92,8 +92,19 @@ def load_task(tasks: DataFrame, task_id: int) -> TaskParams:
 
 
 def task_frame(spark, params: list[TaskParams]) -> DataFrame:
-    """A small DataFrame of task bounds for the multi-task plans."""
-    return spark.createDataFrame(
-        [(p.task_id, p.min_age, p.max_age, p.min_date, p.max_date) for p in params],
-        "task_id bigint, min_age int, max_age int, min_date date, max_date date",
-    )
+    """A small DataFrame of task bounds for the multi-task plans, built as
+    literal rows in the plan (no Python-side data source to evaluate)."""
+    kinds = {"task_id": "bigint", "min_age": "int", "max_age": "int", "min_date": "date", "max_date": "date"}
+    if not params:
+        return spark.createDataFrame([], ", ".join(f"{k} {v}" for k, v in kinds.items()))
+    rows = [
+        F.struct(
+            F.lit(p.task_id).cast("bigint").alias("task_id"),
+            F.lit(p.min_age).cast("int").alias("min_age"),
+            F.lit(p.max_age).cast("int").alias("max_age"),
+            F.lit(p.min_date).cast("date").alias("min_date"),
+            F.lit(p.max_date).cast("date").alias("max_date"),
+        )
+        for p in params
+    ]
+    return spark.range(1).select(F.inline(F.array(*rows)))
