@@ -52,9 +52,15 @@ def category_scores(counts: DataFrame) -> DataFrame:
 def rank_top(frame: DataFrame, order, k: int, partition: Sequence[str] = (), rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows per partition in ``order`` with their 1-based rank.
 
-    The literal bound lets Spark apply a partial group limit in every task
-    before the shuffle, so only ``k`` rows per group and task move.
+    Per partition, the literal bound lets Spark apply a partial group limit
+    in every task before the shuffle, so only ``k`` rows per group and task
+    move. Without partition keys this is a plain top-k (each task keeps its
+    best ``k``, then one task merges them) and the rank is numbered over
+    those ``k`` rows.
     """
+    if not partition:
+        top = frame.orderBy(*order).limit(k)
+        return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
     window = Window.partitionBy(*partition).orderBy(*order)
     return frame.withColumn(rank_name, F.row_number().over(window)).where(F.col(rank_name) <= F.lit(k))
 
