@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.llm.byte_bpe import encode_texts, read_ranks
+from clickweave.llm.html_text import extract_main_text
+from clickweave.llm.jaccard_join import join_similar_texts
+from clickweave.llm.labelled import fold
+from clickweave.llm.language import identify_languages, learn_languages
+from clickweave.llm.packing import pack_documents, token_lengths
+from clickweave.llm.quality import learn_quality, score_quality
 from clickweave.llm.token_counts import count_text_tokens, read_vocabulary
+from clickweave.llm.toxicity import learn_toxicity, score_toxicity
 
 # The context length that longer documents are reported against.
 CONTEXT_TOKENS = 2048
+# The scores from which a document counts as toxic, and as good.
+TOXIC_FROM, GOOD_FROM = 0.5, 0.3
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +50,40 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = read_vocabulary(tokenizer_file("word_bpe_49k.json"))
     counts = count_text_tokens(table(spark, data_dir, "documents"), vocabulary)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences of permitted lengths."""
+    ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return pack_documents(token_lengths(table(spark, data_dir, "documents"), ranks))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates and how many it links with."""
+    return join_similar_texts(table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is toxic, with the offsets of toxic words."""
+    docs = table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, learn_toxicity(docs, table(spark, data_dir, "labels")))
+    return scored.select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "spans")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is of good quality."""
+    docs = table(spark, data_dir, "documents")
+    scored = score_quality(docs, learn_quality(docs, table(spark, data_dir, "labels")))
+    return scored.select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the language of its text."""
+    docs = table(spark, data_dir, "documents")
+    named = identify_languages(docs, learn_languages(docs))
+    return named.select("doc_id", (fold() == 0).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, its main text and that text's length."""
+    return extract_main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
