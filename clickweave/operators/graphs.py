@@ -10,6 +10,8 @@ driver sees one number per round (the change), never the graph.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,24 +21,19 @@ from clickweave.session import checkpoint_root
 CHECKPOINT_EVERY = 5
 
 
-def _cut(frame: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        return frame.checkpoint(eager=True)
-    return frame.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def page_rank(
     transitions: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
-    max_rounds: int = 200,
+    relative_error: float = 1e-4,
 ) -> DataFrame:
     """PageRank of the graph given by ``from_page, to_page, transitions``.
 
     Self-loops are dropped; each edge is weighted by its share of its source's
-    out-weight. Dangling pages spread their rank evenly. Rounds stop when the
-    summed absolute change falls below ``tol``; the remaining error is at most
-    ``tol * damping / (1 - damping)`` in total.
+    out-weight. Dangling pages spread their rank evenly. No rank is below
+    ``(1 - damping) / pages``, and after a summed change of ``c`` the summed
+    error is at most ``c * damping / (1 - damping)``; rounds go on until that
+    is within ``relative_error`` of the smallest rank. Each round shrinks the
+    change by ``damping`` at least, which bounds their number.
     """
     spark = transitions.sparkSession
     checkpoint_root(spark)
@@ -61,9 +58,10 @@ def page_rank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "page_id bigint, rank double")
-    ranks = nodes.select("page_id", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    ranks = kept = nodes.select("page_id", "dangling", F.lit(1.0 / n).alias("rank")).persist(StorageLevel.MEMORY_AND_DISK)
     base = (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
+    tolerance = relative_error * base * (1.0 - damping) / damping / 4
+    for round_no in range(1, math.ceil(math.log(tolerance / 2) / math.log(damping)) + 1):
         dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         contrib = (
             links.join(ranks.select(F.col("page_id").alias("src"), "rank"), "src")
@@ -76,47 +74,59 @@ def page_rank(
             "old",
             (F.lit(base) + F.lit(damping) * (F.coalesce("incoming", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
         )
-        new = _cut(new, round_no)
+        new = new.checkpoint(eager=True) if round_no % CHECKPOINT_EVERY == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
         change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks.unpersist()
-        ranks = new.drop("old")
-        if change < tol:
+        kept.unpersist()
+        kept, ranks = new, new.drop("old")
+        if change < tolerance:
             break
-    return ranks.select("page_id", "rank")
+    result = ranks.select("page_id", "rank").checkpoint(eager=True)
+    kept.unpersist()
+    return result
+
+
+def _to_smallest_neighbour(edges: DataFrame) -> DataFrame:
+    """Point each vertex's larger neighbours at the smallest vertex it knows."""
+    both = edges.union(edges.select(F.col("lower").alias("vertex"), F.col("vertex").alias("lower")))
+    smallest = both.groupBy("vertex").agg(F.min("lower").alias("smallest"))
+    return (
+        both.join(smallest, "vertex")
+        .where(F.col("lower") > F.col("vertex"))
+        .select(F.col("lower").alias("vertex"), F.least("vertex", "smallest").alias("lower"))
+        .distinct()
+    )
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _to_smallest_lower(edges: DataFrame) -> DataFrame:
+    """Point each vertex and its lower neighbours at the smallest of these."""
+    smallest = edges.groupBy("vertex").agg(F.min("lower").alias("smallest"))
+    others = edges.join(smallest, "vertex").where(F.col("lower") > F.col("smallest"))
+    return others.select(F.col("lower").alias("vertex"), F.col("smallest").alias("lower")).union(smallest).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
     """Components of an undirected graph given as ``a, b`` vertex pairs.
 
-    Returns ``vertex, component`` with the component's smallest vertex id.
-    Min-label propagation: every round, each vertex takes the smallest label
-    among itself and its neighbours, until no label changes; the number of
-    rounds is the longest shortest path in a component.
+    Returns ``vertex, component`` with the component's smallest vertex id, for
+    every vertex that is linked with another. Rows with a null end are ignored.
+    Two steps alternate until nothing changes: each vertex hands the smallest
+    vertex it knows first to its larger neighbours, then to its lower ones.
+    Paths shorten as in pointer jumping, so a long chain takes few rounds, and
+    the loop ends only with finished components.
     """
-    spark = links.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(links.sparkSession)
     edges = (
-        links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .union(links.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
+        links.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("vertex"), F.least("a", "b").alias("lower"))
         .distinct()
-        .repartition("src")
         .checkpoint(eager=True)
     )
-    labels = edges.select(F.col("src").alias("vertex")).distinct().withColumn("label", F.col("vertex")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        offered = (
-            edges.join(labels.select(F.col("vertex").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("vertex"))
-            .agg(F.min("label").alias("offered"))
-        )
-        new = labels.join(offered, "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("offered", F.col("label"))).alias("label"), F.col("label").alias("old")
-        )
-        new = _cut(new, round_no)
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = new.drop("old")
-        if changed == 0:
+    state = None
+    while True:
+        found = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("vertex", "lower")), F.sum(F.xxhash64("vertex", "lower").cast("decimal(38,0)"))).first()
+        if found == state or found[0] == 0:
             break
-    return labels.select("vertex", F.col("label").alias("component"))
+        state = found
+        edges = _to_smallest_lower(_to_smallest_neighbour(edges)).checkpoint(eager=True)
+    roots = edges.select(F.col("lower").alias("vertex"), F.col("lower").alias("component")).distinct()
+    return edges.select("vertex", F.col("lower").alias("component")).union(roots)
