@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.llm.byte_bpe import encode_texts, read_ranks
+from clickweave.llm.grid_join import join_close_vectors
 from clickweave.llm.html_text import extract_main_text
 from clickweave.llm.jaccard_join import join_similar_texts
 from clickweave.llm.labelled import fold
 from clickweave.llm.language import identify_languages, learn_languages
+from clickweave.llm.metric_search import search_greatest_products
 from clickweave.llm.packing import pack_documents, token_lengths
 from clickweave.llm.quality import learn_quality, score_quality
 from clickweave.llm.token_counts import count_text_tokens, read_vocabulary
@@ -87,3 +89,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page, its main text and that text's length."""
     return extract_main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the greatest inner product."""
+    return search_greatest_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links with others of its label, and its group."""
+    return join_close_vectors(table(spark, data_dir, "embeddings"))
