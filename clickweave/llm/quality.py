@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField
 
 from clickweave.llm.labelled import keep_texts, sample_texts, score_texts
-from clickweave.llm.words import code_points, mix, range_sums
+from clickweave.llm.words import code_points, in_parts, mix, range_sums
 
 UNITS = 1 << 15
 DIMENSIONS = 48
 HIDDEN = 24
 NEIGHBOURS = (1, 2)
 CAPITALS, REPEATED = 0, 1
-EXAMPLES_PER_LABEL = 2000
+EXAMPLES_PER_LABEL = 1000
 CONTEXT_UNITS = 1_000_000
 USUAL_UNITS = 30
 STEPS = 300
@@ -127,12 +127,13 @@ def _chance(odds: np.ndarray) -> np.ndarray:
 def fit_quality(texts: list[str], good: np.ndarray) -> QualityModel:
     """Learn from texts labelled 1 (good) or 0. Every fifth text only sets the
     temperature. If all labels are equal, every text scores that label."""
-    units, counts = text_units(texts)
+    parts = [text_units(part) for part in in_parts(texts)] or [text_units([])]
+    units, counts = (np.concatenate(arrays) for arrays in zip(*parts))
     vectors = context_vectors(units)
     good = good.astype(np.float64)
     of_good = units[np.repeat(good == 1, counts)]
-    usual = vectors[of_good if len(of_good) else [0]].mean(axis=0)
-    pooled = pool(vectors, usual, units, counts)
+    usual = np.bincount(of_good, minlength=UNITS) @ vectors / max(len(of_good), 1)
+    pooled = np.concatenate([pool(vectors, usual, *part) for part in parts])
     share = float(good.mean()) if len(good) else 1.0
     mean, scale = (pooled.mean(axis=0), pooled.std(axis=0) + 1e-3) if len(good) else (np.zeros(DIMENSIONS), np.ones(DIMENSIONS))
     chooser = np.random.default_rng(11)

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from clickweave.llm.labelled import keep_texts, sample_texts, score_texts
-from clickweave.llm.words import Words, find_words, mix, range_sums
+from clickweave.llm.words import Words, find_words, in_parts, mix, range_sums
 
 PREFIXES = (3, 4, 5, 6)
-EXAMPLES_PER_LABEL = 1500
+EXAMPLES_PER_LABEL = 1000
 # The share of toxic documents among those with a word or beginning that marks toxicity.
 PURITY = 0.95
 TRAINING_WORDS = 300_000
@@ -91,16 +91,16 @@ def marginals(evidence: np.ndarray, first: np.ndarray, model: ToxicityModel) ->
     return forward + evidence + backward, forward, backward
 
 
-def _first_words(words: Words) -> np.ndarray:
-    first = np.zeros(len(words.starts), dtype=bool)
-    first[words.first[:-1][words.counts > 0]] = True
+def _first_words(counts: np.ndarray) -> np.ndarray:
+    first = np.zeros(int(counts.sum()), dtype=bool)
+    first[(np.cumsum(counts) - counts)[counts > 0]] = True
     return first
 
 
-def label_words(found: np.ndarray, words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def label_words(found: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Label the words of labelled documents by association; also return the
     hashes of the spellings and beginnings that show toxicity."""
-    doc = np.repeat(np.arange(len(toxic)), words.counts)
+    doc = np.repeat(np.arange(len(toxic)), counts)
     bad = toxic[doc] == 1
     share = bad.mean()
     # A word counts once for each word that it follows: copies of a passage add no evidence.
@@ -132,17 +132,17 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     model = ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(1), -6.0, -2.0, 0.0, 0.0)
     if len(set(toxic.tolist())) < 2:
         return model
-    words = find_words(texts)
-    found = features(words)
-    labels, model.known = label_words(found, words, toxic.astype(np.float64))
-    first = _first_words(words)
+    parts = [(features(words), words.counts) for words in map(find_words, in_parts(texts))]
+    found, counts = (np.concatenate(arrays) for arrays in zip(*parts))
+    labels, model.known = label_words(found, counts, toxic.astype(np.float64))
+    first = _first_words(counts)
     # Enough texts for TRAINING_WORDS, toxic and others by turns.
     turn = np.zeros(len(texts))
     for value in (0, 1):
         turn[toxic == value] = np.arange((toxic == value).sum())
     order = np.argsort(turn, kind="stable")
-    chosen = order[: max(2, int(np.searchsorted(np.cumsum(words.counts[order]), TRAINING_WORDS)))]
-    used = np.isin(np.repeat(np.arange(len(texts)), words.counts), chosen)
+    chosen = order[: max(2, int(np.searchsorted(np.cumsum(counts[order]), TRAINING_WORDS)))]
+    used = np.isin(np.repeat(np.arange(len(texts)), counts), chosen)
     found, labels, first = found[used], labels[used].astype(np.float64), first[used]
     chain = np.array([model.bias, model.to_toxic, model.to_clean, model.stay_toxic])
     where = model.places(found)
@@ -187,7 +187,7 @@ def tag_texts(model: ToxicityModel, texts: list[str | None]) -> tuple[np.ndarray
     spans: list[list[dict]] = [[] for _ in texts]
     if not len(words.starts):
         return scores, spans
-    odds, _, _ = marginals(model.evidence(features(words)), _first_words(words), model)
+    odds, _, _ = marginals(model.evidence(features(words)), _first_words(words.counts), model)
     chance = 1 / (1 + np.exp(-np.clip(odds, -40, 40)))
     has = words.counts > 0
     scores[has] = np.maximum.reduceat(chance, words.first[:-1][has])

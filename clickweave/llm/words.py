@@ -8,6 +8,7 @@ hashing words costs a few vector operations and no Python step per word.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -67,6 +68,18 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.cumsum([len(text) + 1 for text in texts], dtype=np.int64)
 
 
+def in_parts(texts: list[str | None], most: int = 1_000_000) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of about ``most`` characters at most."""
+    start = chars = 0
+    for at, text in enumerate(texts):
+        if chars and chars + len(text or "") > most:
+            yield texts[start:at]
+            start, chars = at, 0
+        chars += len(text or "")
+    if start < len(texts):
+        yield texts[start:]
+
+
 def lower_case(text: str) -> str:
     """Lower case with each character kept in its place."""
     lower = text.lower()
