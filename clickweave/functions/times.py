@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 ACTION_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Digits in the exact positions of yyyy-MM-dd HH:mm:ss, seconds 00 to 59.
-ACTION_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+ACTION_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def _epoch() -> Column:

@@ -94,12 +94,12 @@ def user_tasks(users: DataFrame, tasks: DataFrame) -> DataFrame:
             "max_date",
         )
     )
-    members = users.where(F.col("age").isNotNull()).select("user_id", "age")
+    # Dealt by number, so that a small user table is matched in several tasks;
+    # the join by user shuffles for itself, which lets Spark split a hot user.
+    parts = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = users.where(F.col("age").isNotNull()).select("user_id", "age").repartition(parts)
     matched = members.join(t, F.col("age").between(F.col("_min_age"), F.col("_max_age")), "inner")
-    # Hash-partitioned by user: whichever side the join later broadcasts, the
-    # fan-out runs in as many tasks as there are shuffle partitions, and a
-    # sort-merge join finds this side already placed.
-    return matched.select("user_id", "task_id", "min_date", "max_date").repartition("user_id")
+    return matched.select("user_id", "task_id", "min_date", "max_date")
 
 
 def in_task_dates(day: Column) -> Column:

@@ -88,8 +88,8 @@ def category_co_click_pairs(actions: DataFrame) -> DataFrame:
     clicked = (
         actions.where(is_action("click") & F.col("session_id").isNotNull() & F.col("click_category_id").isNotNull())
         .select("session_id", F.col("click_category_id").alias("category_id"))
+        .distinct()
         .repartition("session_id")
-        .dropDuplicates(["session_id", "category_id"])
         .sortWithinPartitions("session_id")
     )
     blocks = clicked.mapInPandas(_partition_pairs, PAIR_SCHEMA)

@@ -93,14 +93,16 @@ def page_to_pay_rate(actions: DataFrame) -> DataFrame:
     """Per page: sessions that visited it, and those paying strictly after
     their first visit to it.
 
-    After one shuffle by ``session_id``, the first visit per (session, page)
-    and the last payment per session are computed and joined in place; only
-    the per-(session, page) rows are then shuffled by page.
+    One pass reduces the log to a row per (session, page) with its first visit
+    and last payment; the session's last payment is their greatest.
     """
-    rows = timed_page_rows(actions).repartition("session_id")
-    first_visit = rows.groupBy("session_id", "page_id").agg(F.min("ts").alias("first_ts"))
-    last_pay = rows.where(F.col("action") == F.lit("pay")).groupBy("session_id").agg(F.max("ts").alias("last_pay"))
-    visits = first_visit.join(last_pay, "session_id", "left")
+    paid = F.when(F.col("action") == F.lit("pay"), F.col("ts"))
+    visits = (
+        timed_page_rows(actions)
+        .groupBy("session_id", "page_id")
+        .agg(F.min("ts").alias("first_ts"), F.max(paid).alias("page_pay"))
+        .withColumn("last_pay", F.max("page_pay").over(Window.partitionBy("session_id")))
+    )
     per_page = visits.groupBy("page_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("last_pay") > F.col("first_ts")).alias("paying"),

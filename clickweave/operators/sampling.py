@@ -47,5 +47,5 @@ def stratified_session_sample(
         .withColumn("rn", F.row_number().over(order))
         .where(F.col("rn") <= F.lit(target))
     )
-    keyed = ranked.join(F.broadcast(quotas.select(*by, "session_hour", "quota")), [*by, "session_hour"], "inner")
+    keyed = ranked.join(quotas.select(*by, "session_hour", "quota"), [*by, "session_hour"], "inner")
     return keyed.where(F.col("rn") <= F.col("quota")).select(*by, "session_id", "session_hour", "start_time", "end_time")

@@ -98,7 +98,7 @@ def resessionize_by_inactivity(actions: DataFrame, gap_s: int = 1800) -> DataFra
     )
     numbered = starts.withColumn(
         "visit_no",
-        F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
+        F.sum("_new").over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
     )
     return numbered.groupBy("session_id", "visit_no").agg(
         F.min("ts").alias("start_time"), F.max("ts").alias("end_time"), F.count(F.lit(1)).alias("actions")
@@ -129,7 +129,7 @@ def crawler_users(actions: DataFrame, min_actions: int = 200, min_per_minute: fl
 
 def normalized_keyword():
     """A search phrase without surrounding white space, lower-cased."""
-    return F.lower(F.regexp_replace(F.col("search_keyword"), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(F.col("search_keyword"), r"(?U)^\s+|\s+\z", ""))
 
 
 def search_keyword_counts(actions: DataFrame) -> DataFrame:

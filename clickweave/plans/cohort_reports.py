@@ -1,14 +1,15 @@
 """Reports over one task's cohort, read straight from a data folder.
 
-Each function takes a session and the folder holding ``visit_actions``,
-``site_users`` and ``analysis_tasks`` and returns a lazy DataFrame. The cohort
-is the one of task 1 (users aged 20 to 50, all days) unless a task id is
-passed; category scores and the date filter default to task 2, whose one-week
-window is the usual way to look at a single week.
+Each function takes a session and the folder holding ``visit_actions`` and
+``site_users`` and returns a lazy DataFrame. The cohort is the users aged 20 to
+50 on all days; category scores and the date filter look at one week of it.
+Other bounds can be passed, such as those of a task (``plans.tasks.load_task``).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,23 +17,19 @@ from clickweave import sources
 from clickweave.functions.times import epoch_millis
 from clickweave.functions.times import parse_action_time as parse_time_text
 from clickweave.operators import categories, cohort, sampling, sessions
-from clickweave.plans.tasks import TaskParams, load_task, task_lookup as lookup_task_row, task_params as parse_tasks
+from clickweave.plans.tasks import TaskParams, task_lookup as lookup_task_row, task_params as parse_tasks
 
-COHORT_TASK = 1
-WEEK_TASK = 2
+LOOKED_UP_TASK = 2
+COHORT = TaskParams(1, 20, 50, None, None)
+WEEK = TaskParams(2, 20, 50, dt.date(2026, 3, 8), dt.date(2026, 3, 14))
 SAMPLE_TARGET = 50
 SAMPLE_SEED = 42
 TOP_CATEGORIES = 10
 TOP_SESSIONS = 10
 
 
-def _task(spark: SparkSession, data_dir: str, task_id: int) -> TaskParams:
-    return load_task(sources.analysis_tasks(spark, data_dir), task_id)
-
-
-def task_cohort_actions(spark: SparkSession, data_dir: str, task_id: int = COHORT_TASK) -> DataFrame:
-    """The cohort of one task: its users' actions within its date bounds."""
-    t = _task(spark, data_dir, task_id)
+def task_cohort_actions(spark: SparkSession, data_dir: str, t: TaskParams = COHORT) -> DataFrame:
+    """The actions of users in the age bounds, within the date bounds."""
     return cohort.cohort_actions(
         sources.visit_actions(spark, data_dir),
         sources.site_users(spark, data_dir),
@@ -51,7 +48,7 @@ def task_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_tasks(sources.analysis_tasks(spark, data_dir))
 
 
-def task_lookup(spark: SparkSession, data_dir: str, task_id: int = WEEK_TASK) -> DataFrame:
+def task_lookup(spark: SparkSession, data_dir: str, task_id: int = LOOKED_UP_TASK) -> DataFrame:
     """One task's raw parameter text; fails on an unknown or repeated id."""
     return lookup_task_row(sources.analysis_tasks(spark, data_dir), task_id)
 
@@ -67,15 +64,13 @@ def parse_action_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-def filter_age_range(spark: SparkSession, data_dir: str, task_id: int = COHORT_TASK) -> DataFrame:
-    """User records in the task's age range."""
-    t = _task(spark, data_dir, task_id)
+def filter_age_range(spark: SparkSession, data_dir: str, t: TaskParams = COHORT) -> DataFrame:
+    """User records in the age range."""
     return cohort.filter_age_range(sources.site_users(spark, data_dir), t.min_age, t.max_age)
 
 
-def filter_date_range(spark: SparkSession, data_dir: str, task_id: int = WEEK_TASK) -> DataFrame:
-    """The log limited to the task's log days."""
-    t = _task(spark, data_dir, task_id)
+def filter_date_range(spark: SparkSession, data_dir: str, t: TaskParams = WEEK) -> DataFrame:
+    """The log limited to a range of log days."""
     return cohort.filter_date_range(sources.visit_actions(spark, data_dir), t.min_date, t.max_date)
 
 
@@ -90,8 +85,8 @@ def filter_nonzero_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The actions of the default cohort (task 1)."""
-    return task_cohort_actions(spark, data_dir, COHORT_TASK)
+    """The actions of the default cohort."""
+    return task_cohort_actions(spark, data_dir)
 
 
 # --- sessions ----------------------------------------------------------------
@@ -136,8 +131,8 @@ def category_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories with clicks, orders and payments in the one-week cohort (task 2)."""
-    week = task_cohort_actions(spark, data_dir, WEEK_TASK)
+    """Categories with clicks, orders and payments in the one-week cohort."""
+    week = task_cohort_actions(spark, data_dir, WEEK)
     return categories.category_scores(categories.category_action_counts(week))
 
 

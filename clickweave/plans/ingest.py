@@ -3,9 +3,9 @@
 ``ingest_actions`` validates every row of the raw log once. Valid rows are
 typed (the day becomes a date, the time a ``timestamp_ntz``) and written to a
 table partitioned by day; the others keep their raw values and go to a
-quarantine table with the first check they failed. Both tables are replaced
-per day partition, so rerunning a day's load, also after a failure part way,
-leaves that day's rows once.
+quarantine table with the first check they failed. A load replaces each log
+day that it covers in both tables (see ``sinks.runs``), so rerunning it, also
+after a failure part way or beside another load, leaves a day's rows once.
 
 ``load_users`` types the user dimension and flags implausible ages, keeping
 every record: cohort joins use all of them.
@@ -20,13 +20,10 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from clickweave import schema, sources
 from clickweave.functions.times import parse_action_time
 from clickweave.functions.validation import age_ok, invalid_reason
-from clickweave.sinks.warehouse import (
-    database_for,
-    overwrite_partitions,
-    overwrite_table,
-    read_partitioned,
-)
+from clickweave.sinks.runs import read_run, write_run
+from clickweave.sinks.warehouse import database_for
 
+TYPED_USERS = StructType(schema.SITE_USERS.fields + [StructField("age_ok", BooleanType())])
 QUARANTINE = StructType(schema.VISIT_ACTIONS.fields + [StructField("reason", StringType())])
 
 
@@ -54,51 +51,50 @@ def quarantined_actions(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
-def ingest_actions(actions: DataFrame, database: str) -> None:
+def ingest_actions(actions: DataFrame, database: str) -> tuple[DataFrame, DataFrame]:
     """Write the typed valid rows to ``<database>/visit_actions`` and the
-    rejected rows to ``<database>/visit_actions_quarantine``, both by day.
+    rejected rows to ``<database>/visit_actions_quarantine``, both by day;
+    returns the rows written to each.
 
     The two writes each scan the raw log once; validation is a projection, so
-    both stay single map-only stages with no shuffle.
+    both stay single map-only stages with no shuffle. Only the labels of the
+    log's days reach the driver.
     """
     checked = checked_actions(actions)
-    overwrite_partitions(typed_actions(checked), f"{database}/visit_actions", "action_date")
-    overwrite_partitions(quarantined_actions(checked), f"{database}/visit_actions_quarantine", "action_date")
+    days = [row[0] for row in actions.select("action_date").distinct().collect()]
+    written = []
+    for rows, table, schema_ in (
+        (typed_actions(checked), "visit_actions", schema.TYPED_ACTIONS),
+        (quarantined_actions(checked), "visit_actions_quarantine", QUARANTINE),
+    ):
+        location = f"{database}/{table}"
+        written.append(read_run(actions.sparkSession, location, write_run(rows, location, days, "action_date"), schema_))
+    return written[0], written[1]
 
 
 def typed_users(users: DataFrame) -> DataFrame:
     return users.select(*schema.USER_COLUMNS, age_ok().alias("age_ok"))
 
 
-def load_users(users: DataFrame, database: str) -> None:
-    overwrite_table(typed_users(users), f"{database}/site_users")
+def load_users(users: DataFrame, database: str) -> DataFrame:
+    """Write the typed users, all as one part; returns the rows written."""
+    location = f"{database}/site_users"
+    return read_run(users.sparkSession, location, write_run(typed_users(users), location, [None]), TYPED_USERS)
 
 
 # --- entry points over a data folder -------------------------------------------
 
 
-def _ingest(spark: SparkSession, data_dir: str) -> str:
-    database = database_for(spark, data_dir)
-    ingest_actions(sources.visit_actions(spark, data_dir), database)
-    return database
-
-
 def ingest_visit_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the folder's raw log; the typed table of valid rows."""
-    database = _ingest(spark, data_dir)
-    return read_partitioned(spark, f"{database}/visit_actions", schema.TYPED_ACTIONS)
+    return ingest_actions(sources.visit_actions(spark, data_dir), database_for(spark, data_dir))[0]
 
 
 def quarantine_invalid_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the folder's raw log; the quarantined rows with their reason."""
-    database = _ingest(spark, data_dir)
-    return read_partitioned(spark, f"{database}/visit_actions_quarantine", QUARANTINE)
+    return ingest_actions(sources.visit_actions(spark, data_dir), database_for(spark, data_dir))[1]
 
 
 def load_site_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the folder's user dimension; the typed users table."""
-    database = database_for(spark, data_dir)
-    load_users(sources.site_users(spark, data_dir), database)
-    return read_partitioned(
-        spark, f"{database}/site_users", StructType(schema.SITE_USERS.fields + [StructField("age_ok", BooleanType())])
-    )
+    return load_users(sources.site_users(spark, data_dir), database_for(spark, data_dir))

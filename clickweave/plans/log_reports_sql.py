@@ -103,7 +103,7 @@ RESESSIONIZE_BY_INACTIVITY_SQL = f"""
 WITH r AS (SELECT session_id, ts FROM {TIMED} WHERE session_id IS NOT NULL AND ts IS NOT NULL),
 g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR date_diff('second', lag(ts) OVER w, ts) > 1800 THEN 1 ELSE 0 END AS nv
   FROM r WINDOW w AS (PARTITION BY session_id ORDER BY ts)),
-n AS (SELECT *, CAST(sum(nv) OVER (PARTITION BY session_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS visit_no FROM g)
+n AS (SELECT *, CAST(sum(nv) OVER (PARTITION BY session_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS visit_no FROM g)
 SELECT session_id, visit_no, min(ts) AS start_time, max(ts) AS end_time, count(*) AS actions FROM n GROUP BY 1, 2
 """
 

@@ -17,6 +17,8 @@ one pass over the log, not thirty.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +28,11 @@ from clickweave.functions.actions import is_action
 from clickweave.operators import categories, cohort, sampling, sessions
 from clickweave.plans.tasks import TaskParams, load_task, task_frame, task_params
 from clickweave.session import dataset_tag, warehouse_root
+from clickweave.sinks.runs import read_run, write_run
 from clickweave.sinks.tables import (
     REPORT_TABLES,
     read_report,
-    replace_task_partitions,
+    replace_task_rows,
     report_row_counts,
 )
 
@@ -124,32 +127,35 @@ def write_task_reports(
     users: DataFrame,
     params: list[TaskParams],
     database: str,
-) -> None:
-    """Compute and write the four reports for the given valid tasks."""
+    tables: Sequence[str] = tuple(REPORT_TABLES),
+) -> dict[str, DataFrame]:
+    """Compute and write the named reports for the given valid tasks; returns
+    the rows that this run wrote, by report."""
+    written: dict[str, DataFrame] = {}
+
+    def write(frame: DataFrame, table: str) -> None:
+        if table in tables:
+            rows = replace_task_rows(frame, database, table, ids)
+            written[table] = written[table].union(rows) if table in written else rows
+
     for batch in _batches(params, cohort.MAX_TASKS_PER_BATCH):
         ids = [p.task_id for p in batch]
         tasks = task_frame(spark, batch)
         matches = cohort.user_tasks(users, tasks).persist(StorageLevel.MEMORY_AND_DISK)
         profile = sessions.session_profile(task_session_summary(actions, matches)).persist(StorageLevel.MEMORY_AND_DISK)
+        scores = categories.category_scores(task_category_counts(actions, matches))
+        top = categories.top_categories(scores, TOP_CATEGORIES, BY).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            stats = sessions.histogram_for_keys(sessions.session_histogram(profile, BY), tasks, BY)
-            replace_task_partitions(stats, database, "session_aggr_stat", ids)
-
+            write(sessions.histogram_for_keys(sessions.session_histogram(profile, BY), tasks, BY), "session_aggr_stat")
             quotas = sampling.hourly_quota(sessions.sessions_per_hour(profile, BY), SAMPLE_TARGET, BY)
-            sample = sampling.stratified_session_sample(profile, quotas, SAMPLE_TARGET, SAMPLE_SEED, BY)
-            replace_task_partitions(sample, database, "session_random_extract", ids)
+            write(sampling.stratified_session_sample(profile, quotas, SAMPLE_TARGET, SAMPLE_SEED, BY), "session_random_extract")
             profile.unpersist()
-
-            scores = categories.category_scores(task_category_counts(actions, matches))
-            top = categories.top_categories(scores, TOP_CATEGORIES, BY)
-            replace_task_partitions(top, database, "top10_category", ids)
-
-            # The written ranking (at most ten rows per task) drives the click report.
-            written_top = read_report(spark, database, "top10_category", ids)
-            replace_task_partitions(task_top_clicks(actions, matches, written_top), database, "top10_category_session", ids)
+            write(top, "top10_category")
+            write(task_top_clicks(actions, matches, top), "top10_category_session")
         finally:
-            profile.unpersist()
-            matches.unpersist()
+            for kept in (profile, top, matches):
+                kept.unpersist()
+    return written or {table: read_report(spark, database, table, []) for table in tables}
 
 
 def run_session_task(
@@ -158,8 +164,7 @@ def run_session_task(
     """Run one task; fails with ``TaskError`` on an unknown, repeated or
     malformed task before anything is written. Returns ``report, row_count``."""
     params = load_task(tasks, task_id)
-    write_task_reports(spark, actions, users, [params], database)
-    counts = report_row_counts(spark, database, [task_id])
+    counts = report_row_counts(write_task_reports(spark, actions, users, [params], database))
     names = spark.createDataFrame([(t,) for t in REPORT_TABLES], "report string")
     return names.join(counts.drop("task_id"), "report", "left").select(
         "report", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
@@ -171,8 +176,8 @@ def run_all_tasks(spark: SparkSession, actions: DataFrame, users: DataFrame, tas
 
     Invalid or repeated tasks are rejected without stopping the others. The
     outcome is written to the ``task_runs`` table and returned. Rerunning, also
-    after a stop part way, rewrites each task's partitions and so ends with the
-    same tables as one uninterrupted run.
+    after a stop part way, replaces each task's rows and so ends with the same
+    tables as one uninterrupted run.
     """
     checked = task_params(tasks)
     # One row per task row; the task table is small and fixed in size.
@@ -182,10 +187,8 @@ def run_all_tasks(spark: SparkSession, actions: DataFrame, users: DataFrame, tas
         for r in rows
         if r["valid"]
     ]
-    write_task_reports(spark, actions, users, valid, database)
-    ids = [p.task_id for p in valid]
     counts = (
-        report_row_counts(spark, database, ids)
+        report_row_counts(write_task_reports(spark, actions, users, valid, database))
         .groupBy("task_id")
         .pivot("report", REPORT_TABLES)
         .agg(F.first("row_count"))
@@ -202,8 +205,8 @@ def run_all_tasks(spark: SparkSession, actions: DataFrame, users: DataFrame, tas
             )
         ],
     )
-    outcome.write.mode("overwrite").parquet(f"{database}/task_runs")
-    return spark.read.parquet(f"{database}/task_runs")
+    location = f"{database}/task_runs"
+    return read_run(spark, location, write_run(outcome, location, {r["task_id"] for r in rows}), outcome.schema)
 
 
 def task_cohort_sizes(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -271,13 +274,11 @@ def run_all_tasks_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _written_report(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     actions, users, tasks = _inputs(spark, data_dir)
     database = report_database(spark, data_dir)
-    valid = [r["task_id"] for r in task_params(tasks).where(F.col("valid")).select("task_id").collect()]
     params = [
         TaskParams(r["task_id"], r["min_age"], r["max_age"], r["min_date"], r["max_date"])
         for r in task_params(tasks).where(F.col("valid")).collect()
     ]
-    write_task_reports(spark, actions, users, params, database)
-    return read_report(spark, database, table, valid)
+    return write_task_reports(spark, actions, users, params, database, [table])[table]
 
 
 def session_aggr_stat_report(spark: SparkSession, data_dir: str) -> DataFrame:

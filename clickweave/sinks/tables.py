@@ -1,24 +1,21 @@
-"""Report tables partitioned by task.
-
-Every report row carries the task id it belongs to, and each table is a
-Parquet folder partitioned by ``task_id``. A run replaces exactly the
-partitions of the tasks it ran: Spark's dynamic partition overwrite swaps in
-the new folders at job commit, so a rerun (or a restart after a failure part
-way) leaves each task's rows once, never twice. A task whose new result is
-empty gets an empty partition written in its place, because dynamic overwrite
-alone would leave its earlier rows behind.
+"""Report tables: their columns, and writing and reading them by task.
+
+Every report row carries the task id it belongs to. A task's rows are replaced
+as a whole by the latest run that covered the task (see ``sinks.runs``), also
+by one that found no rows for it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType, StringType
-from pyspark.errors import AnalysisException
 
 from clickweave.functions.buckets import HISTOGRAM_COLUMNS
+from clickweave.sinks.runs import read_latest, read_run, write_run
 
 TASK_ID = StructField("task_id", LongType())
 
@@ -59,50 +56,23 @@ def table_location(database: str, table: str) -> str:
 
 
 def read_report(spark: SparkSession, database: str, table: str, task_ids: Iterable[int] | None = None) -> DataFrame:
-    """A report table with ``task_id`` first; optionally only some tasks.
-
-    The task filter prunes partition folders, so reading one task touches only
-    its files.
-    """
-    schema = REPORT_SCHEMAS[table]
-    try:
-        frame = spark.read.schema(schema).parquet(table_location(database, table))
-    except AnalysisException:
-        frame = spark.createDataFrame([], schema)
-    frame = frame.select(*[f.name for f in schema.fields])
-    if task_ids is not None:
-        frame = frame.where(F.col("task_id").isin(list(task_ids)))
-    return frame
-
-
-def replace_task_partitions(frame: DataFrame, database: str, table: str, task_ids: Iterable[int]) -> None:
+    """A report table with ``task_id`` first; optionally only some tasks."""
+    frame = read_latest(spark, table_location(database, table), REPORT_SCHEMAS[table], "task_id")
+    return frame if task_ids is None else frame.where(F.col("task_id").isin(list(task_ids)))
+
+
+def replace_task_rows(frame: DataFrame, database: str, table: str, task_ids: Iterable[int]) -> DataFrame:
     """Write ``frame`` (with ``task_id``) so that the listed tasks hold exactly
-    its rows afterwards; other tasks' partitions are left alone."""
-    spark = frame.sparkSession
-    schema = REPORT_SCHEMAS[table]
-    location = table_location(database, table)
+    its rows afterwards; returns what was written."""
+    schema, location = REPORT_SCHEMAS[table], table_location(database, table)
     ordered = frame.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    (
-        ordered.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("task_id")
-        .parquet(location)
-    )
-    written = {r["task_id"] for r in read_report(spark, database, table, task_ids).select("task_id").distinct().collect()}
-    empty_schema = StructType([f for f in schema.fields if f.name != "task_id"])
-    for task_id in task_ids:
-        if task_id not in written:
-            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{location}/task_id={task_id}")
-
-
-def report_row_counts(spark: SparkSession, database: str, task_ids: Iterable[int]) -> DataFrame:
-    """Rows per task in each report table: ``task_id, report, row_count``."""
-    ids = list(task_ids)
+    return read_run(frame.sparkSession, location, write_run(ordered, location, task_ids), schema)
+
+
+def report_row_counts(reports: dict[str, DataFrame]) -> DataFrame:
+    """Rows per task in each of the given reports: ``task_id, row_count, report``."""
     parts = [
-        read_report(spark, database, table, ids).groupBy("task_id").agg(F.count(F.lit(1)).alias("row_count")).withColumn("report", F.lit(table))
-        for table in REPORT_TABLES
+        frame.groupBy("task_id").agg(F.count(F.lit(1)).alias("row_count")).withColumn("report", F.lit(table))
+        for table, frame in reports.items()
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)
