@@ -1,22 +1,24 @@
 """A session summary table kept current by merging the log one day at a time.
 
-Three Parquet tables live under the job's database folder:
+Merges are numbered in the order in which they happen, so a log day that lands
+late is merged like any other. Three Parquet tables live under the job's
+database folder:
 
 * ``session_actions`` - every distinct action seen so far (session, a 128-bit
-  key of the action's identity, page, valid time), partitioned by the log day
-  that first brought it. Day d's partition holds exactly the actions of day d
-  not seen on earlier days, so rewriting it gives the same rows every time.
+  key of the action's identity, page, valid time), partitioned by the date of
+  the action's time and the merge that brought it. Copies of an action share
+  its time, so the search for them reads only the dates in the merged rows.
 * ``session_summary`` - one row per session (first and last valid time,
   distinct pages, distinct actions), partitioned into ``buckets`` by a hash
-  of the session id. Each bucket records the last day merged into it.
-* ``merged_days`` - the ledger of days already merged.
-
-Merging day d: the day's new actions are found with an anti join against the
-earlier partitions and written as partition d; per session, the new actions
-and the pages not seen before give a delta that is added to the stored rows of
-the buckets it touches, and those buckets are rewritten. A bucket already
-stamped with day d or later is left alone, so a restart after a stop at any
-point, or reapplying a merged day, leaves the tables unchanged. Rewritten
+  of the session id. Each bucket records the last merge applied to it.
+* ``merges`` - the ledger: each merge's number and day, once when it starts and
+  once when it is done.
+
+Merge n writes its new actions as partitions n; per session, these and the
+pages not seen before give a delta that is added to the stored rows of the
+buckets it touches, and those buckets are rewritten. A bucket already stamped n
+is left alone. A merge that was stopped is finished first, under its number,
+and a merged day is not merged again, so neither changes the result. Rewritten
 buckets are checkpointed first, since Spark cannot overwrite files that the
 same job still reads.
 """
@@ -49,7 +51,8 @@ ACTIONS_SCHEMA = StructType(
         StructField("action_key", StringType()),
         StructField("page_id", LongType()),
         StructField("ts", TimestampNTZType()),
-        StructField("merged_day", StringType()),
+        StructField("action_day", StringType()),
+        StructField("merge_no", IntegerType()),
     ]
 )
 
@@ -60,12 +63,13 @@ SUMMARY_SCHEMA = StructType(
         StructField("end_time", TimestampNTZType()),
         StructField("page_count", LongType()),
         StructField("actions", LongType()),
-        StructField("merged_through", StringType()),
+        StructField("merged_through", IntegerType()),
         StructField("bucket", IntegerType()),
     ]
 )
 
-LEDGER_SCHEMA = StructType([StructField("merged_day", StringType())])
+LEDGER = "merge_no int, day string, done boolean"
+NO_TIME = "none"
 
 
 def _read(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -86,34 +90,72 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("session_id"), F.lit(buckets)).cast("int")
 
 
+def _ledger(spark: SparkSession, database: str) -> dict[str, tuple[int, bool]]:
+    """Each started merge's day with its number and whether it is done; one
+    entry for each day of the log."""
+    rows = _read(spark, f"{database}/merges", StructType.fromDDL(LEDGER))
+    return {day: (no, done) for day, no, done in rows.groupBy("day").agg(F.max("merge_no"), F.bool_or("done")).collect()}
+
+
+def _record(spark: SparkSession, database: str, merge_no: int, day: str, done: bool) -> None:
+    spark.createDataFrame([(merge_no, day, done)], LEDGER).coalesce(1).write.mode("append").parquet(f"{database}/merges")
+
+
 def merge_day(spark: SparkSession, actions: DataFrame, database: str, day: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge the log rows of one ``action_date`` into the session tables."""
+    """Merge the log rows of one ``action_date`` into the session tables,
+    after any merge that was stopped. A merged day is left as it is."""
     checkpoint_root(spark)
+    ledger = _ledger(spark, database)
+    for other, (merge_no, done) in ledger.items():
+        if not done:
+            _apply(spark, actions, database, other, merge_no, buckets)
+            _record(spark, database, merge_no, other, True)
+    if day not in ledger:
+        merge_no = max((no for no, _ in ledger.values()), default=0) + 1
+        _record(spark, database, merge_no, day, False)
+        _apply(spark, actions, database, day, merge_no, buckets)
+        _record(spark, database, merge_no, day, True)
+
+
+def seen_copies(seen: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored actions that could be copies of ``rows``: those of the same
+    dates. Only the dates reach the driver."""
+    days = [row[0] for row in rows.select("action_day").distinct().collect()]
+    return seen.where(F.col("action_day").isin(days))
+
+
+def _apply(spark: SparkSession, actions: DataFrame, database: str, day: str, merge_no: int, buckets: int) -> None:
     actions_loc, summary_loc = f"{database}/session_actions", f"{database}/session_summary"
-    seen = _read(spark, actions_loc, ACTIONS_SCHEMA).where(F.col("merged_day") < F.lit(day))
+    stored_actions = _read(spark, actions_loc, ACTIONS_SCHEMA)
+    seen = stored_actions.where(F.col("merge_no") < F.lit(merge_no))
 
     rows = actions.where((F.col("action_date") == F.lit(day)) & F.col("session_id").isNotNull()).select(
         "session_id",
         F.md5(F.to_json(F.struct(*ACTION_IDENTITY))).alias("action_key"),
         "page_id",
         action_ts(actions).alias("ts"),
-    )
+    ).withColumn("action_day", F.coalesce(F.date_format("ts", "yyyy-MM-dd"), F.lit(NO_TIME)))
     fresh = (
         rows.dropDuplicates(["session_id", "action_key"])
-        .join(seen.select("session_id", "action_key"), ["session_id", "action_key"], "left_anti")
-        .withColumn("merged_day", F.lit(day))
+        .join(seen_copies(seen, rows).select("session_id", "action_key"), ["session_id", "action_key"], "left_anti")
+        .withColumn("merge_no", F.lit(merge_no))
         .select(*[f.name for f in ACTIONS_SCHEMA.fields])
     )
-    # The day's new actions are written first and read back: partition d is
-    # replaced whole, and everything below reads the written rows.
-    overwrite_partitions(fresh, actions_loc, "merged_day")
-    fresh = _read(spark, actions_loc, ACTIONS_SCHEMA).where(F.col("merged_day") == F.lit(day))
+    # The merge's new actions are written first and read back: its partitions
+    # are replaced whole, and everything below reads the written rows.
+    overwrite_partitions(fresh.hint("rebalance", "action_day"), actions_loc, "action_day", "merge_no")
+    fresh = _read(spark, actions_loc, ACTIONS_SCHEMA).where(F.col("merge_no") == F.lit(merge_no))
 
+    stored = _read(spark, summary_loc, SUMMARY_SCHEMA)
+    # Earlier pages of the touched sessions lie on or after the first day of the earliest of them.
+    first_time = stored.join(fresh.select("session_id").distinct(), "session_id", "left_semi").agg(F.min("start_time")).first()[0]
+    since = first_time.date().isoformat() if first_time else "9999-12-31"
+    earlier_pages = seen.where((F.col("action_day") >= F.lit(since)) | (F.col("action_day") == F.lit(NO_TIME)))
     new_pages = (
         fresh.where(F.col("page_id").isNotNull())
         .select("session_id", "page_id")
         .distinct()
-        .join(seen.select("session_id", "page_id"), ["session_id", "page_id"], "left_anti")
+        .join(earlier_pages.select("session_id", "page_id"), ["session_id", "page_id"], "left_anti")
         .groupBy("session_id")
         .agg(F.count(F.lit(1)).alias("new_pages"))
     )
@@ -124,8 +166,7 @@ def merge_day(spark: SparkSession, actions: DataFrame, database: str, day: str,
         .withColumn("bucket", _bucket(buckets))
     )
 
-    stored = _read(spark, summary_loc, SUMMARY_SCHEMA)
-    done_buckets = stored.where(F.col("merged_through") >= F.lit(day)).select("bucket").distinct()
+    done_buckets = stored.where(F.col("merged_through") >= F.lit(merge_no)).select("bucket").distinct()
     delta = delta.join(F.broadcast(done_buckets), "bucket", "left_anti")
     touched = delta.select("bucket").distinct()
     old = stored.join(F.broadcast(touched), "bucket", "left_semi")
@@ -137,29 +178,23 @@ def merge_day(spark: SparkSession, actions: DataFrame, database: str, day: str,
             F.greatest("end_time", "d_end").alias("end_time"),
             (F.coalesce("page_count", F.lit(0)) + F.coalesce("new_pages", F.lit(0))).cast("bigint").alias("page_count"),
             (F.coalesce("actions", F.lit(0)) + F.coalesce("d_actions", F.lit(0))).cast("bigint").alias("actions"),
-            F.lit(day).alias("merged_through"),
+            F.lit(merge_no).alias("merged_through"),
             _bucket(buckets).alias("bucket"),
         )
         .repartition("bucket")
     )
-    merged = _materialize(merged)
-
-    overwrite_partitions(merged, summary_loc, "bucket")
-    spark.createDataFrame([(day,)], LEDGER_SCHEMA).write.mode("append").parquet(f"{database}/merged_days")
+    overwrite_partitions(_materialize(merged), summary_loc, "bucket")
 
 
 def merge_log_by_day(spark: SparkSession, actions: DataFrame, database: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge every log day not yet in the ledger, in ascending order, and
-    return the summary of the sessions that have a valid time.
+    """Merge every log day not merged yet, in ascending order, and return the
+    summary of the sessions that have a valid time.
 
     Only the distinct day labels reach the driver (one per day of log).
     """
-    merged = {r[0] for r in _read(spark, f"{database}/merged_days", LEDGER_SCHEMA).distinct().collect()}
-    days = sorted(r[0] for r in actions.select("action_date").distinct().collect() if r[0] is not None)
-    last = max(merged) if merged else None
-    for day in days:
-        if last is not None and day <= last:
-            continue
+    merged = {day for day, (_, done) in _ledger(spark, database).items() if done}
+    days = {row[0] for row in actions.select("action_date").distinct().collect()} - {None}
+    for day in sorted(days - merged):
         merge_day(spark, actions, database, day, buckets)
     return current_summary(spark, database)
 

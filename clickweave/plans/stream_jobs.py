@@ -18,24 +18,40 @@ from clickweave.streaming.runner import action_stream, stream_checkpoint, table_
 
 COHORT_MIN_AGE = 20
 COHORT_MAX_AGE = 50
+# A first run takes its backlog in batches of this many files.
+FILES_PER_BATCH = 1000
 
 
-def _setup(spark: SparkSession, data_dir: str, query: str, max_files_per_trigger: int | None = None):
+def _setup(spark: SparkSession, data_dir: str, query: str, max_files_per_trigger: int = FILES_PER_BATCH):
     stream = action_stream(spark, table_stream_path(data_dir), max_files_per_trigger)
     tables = database_for(spark, data_dir)
     return stream, tables, stream_checkpoint(spark, data_dir, tables, query)
 
 
+def _ingest(spark: SparkSession, data_dir: str, query: str) -> str:
+    """Run the stream ingest over what has arrived. Each query has its own
+    tables and checkpoint, so they can run side by side."""
+    stream, tables, checkpoint = _setup(spark, data_dir, query)
+    reports.start_ingest(stream, f"{tables}/{query}", checkpoint)
+    return f"{tables}/{query}"
+
+
 def stream_ingest_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    stream, tables, checkpoint = _setup(spark, data_dir, "stream_ingest_actions")
-    reports.start_ingest(stream, tables, checkpoint)
+    """The valid actions of the streamed log, each once at its first arrival."""
+    tables = _ingest(spark, data_dir, "stream_ingest_actions")
     return read_or_empty(spark, f"{tables}/stream_visit_actions", reports.INGESTED).drop("batch_id")
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the stream ingest over what has arrived; its quarantine output."""
-    stream, tables, checkpoint = _setup(spark, data_dir, "stream_ingest_actions")
-    reports.start_ingest(stream, tables, checkpoint)
+    """The stream ingest's quarantine, with the table's own name."""
+    tables = _ingest(spark, data_dir, "stream_quarantine")
+    return read_or_empty(spark, f"{tables}/stream_visit_actions_quarantine", reports.QUARANTINED).drop("batch_id")
+
+
+def stream_quarantine_invalid_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid actions of the streamed log, each once at its first
+    arrival, with the first check that it failed."""
+    tables = _ingest(spark, data_dir, "stream_quarantine_invalid_actions")
     return read_or_empty(spark, f"{tables}/stream_visit_actions_quarantine", reports.QUARANTINED).drop("batch_id")
 
 

@@ -21,13 +21,13 @@ def database_for(spark: SparkSession, data_dir: str) -> str:
     return f"{warehouse_root(spark)}/clickweave_{dataset_tag(data_dir)}"
 
 
-def overwrite_partitions(frame: DataFrame, location: str, partition_column: str) -> None:
-    """Write ``frame`` partitioned by one column, replacing only the
+def overwrite_partitions(frame: DataFrame, location: str, *partition_columns: str) -> None:
+    """Write ``frame`` partitioned by these columns, replacing only the
     partitions that it has rows for."""
     (
         frame.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
+        .partitionBy(*partition_columns)
         .parquet(location)
     )
 

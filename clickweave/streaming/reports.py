@@ -20,13 +20,19 @@ from clickweave.sinks.warehouse import overwrite_partitions, overwrite_table, re
 from clickweave.streaming.runner import run_available, use_rocksdb_state, with_batch
 
 BATCH = StructField("batch_id", LongType())
-KEYS = StructType([StructField("action_key", StringType()), BATCH])
+KEYS = StructType([StructField("action_key", StringType()), StructField("action_day", StringType()), BATCH])
 
 
 def _action_key():
     return F.md5(F.to_json(F.struct(*schema.ACTION_IDENTITY)))
 
 
+def _day_label():
+    """The date that an action time begins with; ``none`` if it begins otherwise."""
+    label = F.substring("action_time", 1, 10)
+    return F.when(label.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), label).otherwise(F.lit("none"))
+
+
 # --- ingest ------------------------------------------------------------------
 
 
@@ -37,18 +43,22 @@ def start_ingest(stream: DataFrame, tables: str, checkpoint: str) -> None:
 
     Batch b first merges the copies of an action within the batch (keeping
     the earliest arrival), then drops actions already seen in batches before
-    b, using the key table ``stream_action_keys``. All three outputs are
-    written as partition ``batch_id=b``: a replayed batch computes the same
+    b, using the key table ``stream_action_keys``. That table is partitioned by
+    the first ten characters of the action time, which copies share, so a batch
+    reads only the keys of its own days. All three outputs are written as
+    partitions ``batch_id=b``: a replayed batch computes the same
     rows against the same earlier batches and replaces its own partition.
     """
     spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         seen = read_or_empty(spark, f"{tables}/stream_action_keys", KEYS).where(F.col("batch_id") < F.lit(batch_id))
-        firsts = dedup_actions(batch).withColumn("action_key", _action_key())
-        fresh = firsts.join(seen.select("action_key"), "action_key", "left_anti").persist()
+        firsts = dedup_actions(batch).withColumn("action_key", _action_key()).withColumn("action_day", _day_label())
+        days = [row[0] for row in batch.select(_day_label()).distinct().collect()]
+        known = seen.where(F.col("action_day").isin(days)).select("action_key")
+        fresh = firsts.join(known, "action_key", "left_anti").persist()
         try:
-            overwrite_partitions(with_batch(fresh.select("action_key"), batch_id), f"{tables}/stream_action_keys", "batch_id")
+            overwrite_partitions(with_batch(fresh.select("action_key", "action_day"), batch_id), f"{tables}/stream_action_keys", "action_day", "batch_id")
             checked = checked_actions(fresh)
             overwrite_partitions(with_batch(typed_actions(checked), batch_id), f"{tables}/stream_visit_actions", "batch_id")
             overwrite_partitions(
