@@ -30,7 +30,7 @@ from clickweave.llm.vectors import matrix_of, valid_rows
 from clickweave.session import checkpoint_root
 
 PART_ROWS, QUERY_ROWS = 4096, 512
-LEAF_ROWS, PAGE_ENTRIES = 128, 16
+LEAF_ROWS, PAGE_ENTRIES = 512, 16
 
 
 @dataclass
@@ -103,10 +103,15 @@ def search_tree(tree: MetricTree, query: np.ndarray, own_id: int, k: int) -> lis
         low, high = np.searchsorted(page.distances, [away - reach, away + reach + slack])
         rows = page.rows[low:high]
         scores = tree.vectors[rows] @ query
-        if len(best) == k:
-            good = scores >= best[-1][0]
-            rows, scores = rows[good], scores[good]
-        found = [(int(score), other) for score, other in zip(scores.tolist(), tree.ids[rows].tolist()) if other != own_id]
+        floor = best[-1][0] if len(best) == k else -np.inf
+        if len(rows) > k + 1:  # one more than asked for, as the query itself may be among them
+            floor = max(floor, np.partition(scores, -k - 1)[-k - 1])
+        good = np.flatnonzero(scores >= floor)
+        if not len(good):
+            continue
+        others = tree.ids[rows[good]]
+        first = np.lexsort((others, -scores[good]))[: k + 1]
+        found = [(int(score), other) for score, other in zip(scores[good[first]].tolist(), others[first].tolist()) if other != own_id]
         if found:
             best = sorted(best + found, key=lambda one: (-one[0], one[1]))[:k]
             if len(best) == k:
