@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave import sources
-from clickweave.operators import category_mix, cooccurrence, graphs, pages, quality, sessions, sketches, traffic
+from clickweave.operators import category_mix, cooccurrence, graphs, landing, pages, purchases, quality, sessions, sketches, traffic
 
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +127,15 @@ def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.linked_user_groups(_actions(spark, data_dir))
+
+
+def payments_by_search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases.payments_by_search_phrase(_actions(spark, data_dir))
+
+
+def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases.unpaid_orders(_actions(spark, data_dir))
+
+
+def daily_figures_as_landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.daily_figures_as_landed(_actions(spark, data_dir))

@@ -5,6 +5,8 @@ from clickweave.plans.quality_reports_sql import IDENTITY_COLUMNS
 
 TIMED = f"(SELECT *, {VALID_TIME} AS ts FROM visit_actions)"
 
+KEYWORD = "lower(regexp_replace(search_keyword, '^\\s+|\\s+$', '', 'g'))"
+
 PAGE_ROWS = f"(SELECT * FROM {TIMED} WHERE session_id IS NOT NULL AND page_id IS NOT NULL AND ts IS NOT NULL)"
 
 CAT_ROWS = """(SELECT user_id, session_id, action, CASE action WHEN 'click' THEN click_category_id
@@ -284,3 +286,42 @@ SELECT f.action_date, {IDENTITY_COLUMNS}, f.arrival_ts, reason FROM (
   )
 ) WHERE reason IS NOT NULL
 """
+
+DISTINCT_TIMED = f"(SELECT DISTINCT {IDENTITY_COLUMNS}, ts FROM {TIMED} WHERE ts IS NOT NULL)"
+
+PAYMENTS_BY_SEARCH_PHRASE_SQL = f"""
+WITH a AS (SELECT *, {KEYWORD} AS keyword FROM {DISTINCT_TIMED} WHERE session_id IS NOT NULL),
+s AS (SELECT session_id, ts, min(keyword) AS keyword FROM a WHERE action = 'searchkeys' AND keyword <> '' GROUP BY 1, 2),
+p AS (SELECT session_id, ts, row_number() OVER () AS n FROM a WHERE action = 'pay'),
+credited AS (
+  SELECT p.session_id, s.keyword, date_diff('second', s.ts, p.ts) AS lag_s
+  FROM p LEFT JOIN s ON p.session_id = s.session_id AND s.ts < p.ts
+  QUALIFY row_number() OVER (PARTITION BY p.n ORDER BY s.ts DESC NULLS LAST) = 1
+)
+SELECT keyword, count(*) AS payments, count(DISTINCT session_id) AS sessions, avg(lag_s) AS avg_lag_s
+FROM credited GROUP BY keyword
+"""
+
+UNPAID_ORDERS_SQL = f"""
+WITH a AS {DISTINCT_TIMED}
+SELECT user_id, order_product_id AS product_id, count(*) AS orders, min(ts) AS first_time, max(ts) AS last_time
+FROM a o
+WHERE action = 'order' AND user_id IS NOT NULL AND order_product_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM a p
+  WHERE p.action = 'pay' AND p.user_id = o.user_id AND p.pay_product_id = o.order_product_id AND p.ts >= o.ts)
+GROUP BY 1, 2
+"""
+
+DAILY_FIGURES_AS_LANDED_SQL = f"""
+WITH r AS (
+  SELECT *, CAST(ts AS DATE) AS day, CAST(try_strptime(action_date, '%Y-%m-%d') AS DATE) AS landed
+  FROM {TIMED} WHERE ts IS NOT NULL
+),
+d AS (SELECT DISTINCT day, landed AS landed_through FROM r WHERE landed IS NOT NULL),
+f AS (
+  SELECT d.day, landed_through, count(DISTINCT row({IDENTITY_COLUMNS})) AS actions,
+    count(DISTINCT session_id) AS sessions, count(DISTINCT user_id) AS users
+  FROM d JOIN r ON r.day = d.day AND r.landed <= d.landed_through GROUP BY 1, 2
+)
+SELECT *, actions / max(actions) OVER (PARTITION BY day) AS completeness FROM f
+"""

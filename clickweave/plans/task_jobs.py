@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from clickweave import sources
 from clickweave.functions.actions import is_action
 from clickweave.operators import categories, cohort, sampling, sessions
-from clickweave.plans.tasks import TaskParams, load_task, task_frame, task_params
+from clickweave.plans.tasks import TaskParams, collect_valid_tasks, load_task, task_frame, task_params
 from clickweave.session import dataset_tag, warehouse_root
 from clickweave.sinks.runs import read_run, write_run
 from clickweave.sinks.tables import (
@@ -212,8 +212,7 @@ def run_all_tasks(spark: SparkSession, actions: DataFrame, users: DataFrame, tas
 def task_cohort_sizes(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per valid task: distinct users, cohort rows and sessions (zeros when empty)."""
     spark = actions.sparkSession
-    valid_rows = task_params(tasks).where(F.col("valid")).collect()
-    params = [TaskParams(r["task_id"], r["min_age"], r["max_age"], r["min_date"], r["max_date"]) for r in valid_rows]
+    params = collect_valid_tasks(tasks)
     frames = []
     for batch in _batches(params, cohort.MAX_TASKS_PER_BATCH):
         bounds = task_frame(spark, batch)
@@ -274,11 +273,7 @@ def run_all_tasks_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _written_report(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     actions, users, tasks = _inputs(spark, data_dir)
     database = report_database(spark, data_dir)
-    params = [
-        TaskParams(r["task_id"], r["min_age"], r["max_age"], r["min_date"], r["max_date"])
-        for r in task_params(tasks).where(F.col("valid")).collect()
-    ]
-    return write_task_reports(spark, actions, users, params, database, [table])[table]
+    return write_task_reports(spark, actions, users, collect_valid_tasks(tasks), database, [table])[table]
 
 
 def session_aggr_stat_report(spark: SparkSession, data_dir: str) -> DataFrame:

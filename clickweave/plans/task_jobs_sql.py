@@ -110,3 +110,22 @@ UNION ALL SELECT 'session_random_extract', count(*) FROM sample WHERE task_id =
 UNION ALL SELECT 'top10_category', count(*) FROM ttop WHERE task_id = 1
 UNION ALL SELECT 'top10_category_session', count(*) FROM clicks WHERE task_id = 1
 """
+
+TASK_CATEGORY_INDEX_SQL = f"""
+WITH {TASK_COHORT},
+own AS (
+  SELECT task_id, click_category_id AS category_id, count(*) AS clicks
+  FROM tcohort WHERE action = 'click' AND click_category_id IS NOT NULL GROUP BY 1, 2
+),
+everyone AS (
+  SELECT v.task_id, a.click_category_id AS category_id, count(*) AS all_clicks
+  FROM vt v JOIN visit_actions a ON
+    (v.min_date IS NULL OR CAST(try_strptime(a.action_date, '%Y-%m-%d') AS DATE) >= v.min_date)
+    AND (v.max_date IS NULL OR CAST(try_strptime(a.action_date, '%Y-%m-%d') AS DATE) <= v.max_date)
+  WHERE a.action = 'click' AND a.click_category_id IS NOT NULL GROUP BY 1, 2
+),
+own_shares AS (SELECT *, clicks / sum(clicks) OVER (PARTITION BY task_id) AS cohort_share FROM own),
+all_shares AS (SELECT *, all_clicks / sum(all_clicks) OVER (PARTITION BY task_id) AS overall_share FROM everyone)
+SELECT task_id, category_id, clicks, all_clicks, cohort_share, overall_share, cohort_share / overall_share AS affinity_index
+FROM own_shares JOIN all_shares USING (task_id, category_id)
+"""

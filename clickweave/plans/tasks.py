@@ -67,6 +67,11 @@ def valid_tasks(tasks: DataFrame) -> DataFrame:
     return task_params(tasks).where(F.col("valid")).drop("valid")
 
 
+def collect_valid_tasks(tasks: DataFrame) -> list[TaskParams]:
+    """The parameters of all valid tasks; a task table is small."""
+    return [TaskParams(**row.asDict()) for row in valid_tasks(tasks).collect()]
+
+
 def task_lookup(tasks: DataFrame, task_id: int) -> DataFrame:
     """The task's row (id and raw parameter text), failing on an unknown or
     repeated id. At most two rows are fetched to decide."""

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from clickweave.plans import cohort_reports, ingest, log_reports, quality_reports, task_jobs
+from clickweave.plans import cohort_reports, ingest, log_reports, quality_reports, shared_tables, task_affinity, task_jobs
 from clickweave.plans import cohort_reports_sql as cr_sql
 from clickweave.plans import log_reports_sql as log_sql
 from clickweave.plans import quality_reports_sql as q_sql
+from clickweave.plans import shared_tables_sql as shared_sql
 from clickweave.plans import task_jobs_sql as tj_sql
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import data_dir, duck_for
@@ -20,6 +21,9 @@ REPORTS = [
     (task_jobs.top10_category_report, tj_sql.TOP10_CATEGORY_REPORT_SQL),
     (task_jobs.top10_category_session_report, tj_sql.TOP10_CATEGORY_SESSION_REPORT_SQL),
     (task_jobs.task_cohort_sizes_report, tj_sql.TASK_COHORT_SIZES_SQL),
+    (task_affinity.task_category_index_report, tj_sql.TASK_CATEGORY_INDEX_SQL),
+    (shared_tables.write_traffic_cube, shared_sql.TRAFFIC_CUBE_SQL),
+    (shared_tables.release_action_log, shared_sql.RELEASE_ACTION_LOG_SQL),
     (cohort_reports.task_params, cr_sql.TASK_PARAMS_SQL),
     (cohort_reports.task_lookup, cr_sql.TASK_LOOKUP_SQL),
     (cohort_reports.parse_action_time, cr_sql.PARSE_ACTION_TIME_SQL),
@@ -60,7 +64,7 @@ REPORTS = [
         "crawler_users", "search_keyword_counts", "product_action_counts", "top_products_per_category",
         "category_conversion_funnel", "hourly_category_trend", "category_co_click_pairs",
         "top_categories_by_age_band", "city_top_categories", "crawler_free_top_categories",
-        "session_length_by_age_band",
+        "session_length_by_age_band", "payments_by_search_phrase", "unpaid_orders", "daily_figures_as_landed",
     ]
 ]
 
