@@ -2,7 +2,7 @@
 
 1. Every text gets a key of its words; texts with equal words are one class,
    and only one text of each class goes on.
-2. MinHash values of its n-grams, five to a band, give candidates: texts that
+2. MinHash values of its n-grams, four to a band, give candidates: texts that
    agree in a band meet in that band's bucket. Buckets with the same members
    are compared once, and a bucket of any size is cut into blocks, each pair
    of blocks a task of bounded size.
@@ -30,7 +30,7 @@ from clickweave.llm.words import BASE, Words, find_words, mix, range_sums
 from clickweave.operators.graphs import connected_components
 from clickweave.session import checkpoint_root
 
-BANDS, BAND_ROWS = 20, 5
+BANDS, BAND_ROWS = 25, 4
 HASHES = BANDS * BAND_ROWS
 COMPARED_AT_ONCE = 20
 TOLERANCE = 1e-6
@@ -245,7 +245,7 @@ def join_similar_texts(
     row without an id stands alone. Other columns are left out.
 
     A pair at exactly the threshold of 0.8 shares no band, and so is missed,
-    once in about 3,000 cases; pairs above it far less often.
+    once in about 500,000 cases; pairs above it far less often.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
