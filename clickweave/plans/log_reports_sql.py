@@ -237,6 +237,21 @@ SELECT session_id, min(ts) AS start_time, max(ts) AS end_time, count(DISTINCT pa
 FROM {TIMED} WHERE session_id IS NOT NULL GROUP BY session_id HAVING min(ts) IS NOT NULL
 """
 
+DAILY_MERGE_LEDGER_SQL = f"""
+WITH days AS (SELECT DISTINCT action_date FROM visit_actions),
+s AS (
+  SELECT d.action_date, session_id, row(min(ts), max(ts), count(DISTINCT page_id), count(DISTINCT ({IDENTITY_COLUMNS}))) AS figures
+  FROM days d JOIN {TIMED} r ON r.action_date <= d.action_date
+  WHERE session_id IS NOT NULL GROUP BY 1, 2 HAVING min(ts) IS NOT NULL
+),
+c AS (
+  SELECT action_date, session_id, figures, lag(figures) OVER (PARTITION BY session_id ORDER BY action_date) AS earlier FROM s
+)
+SELECT CAST(d.action_date AS DATE) AS action_date, count(c.session_id) FILTER (WHERE earlier IS NULL) AS inserted,
+  count(c.session_id) FILTER (WHERE earlier IS NOT NULL AND figures <> earlier) AS updated, count(c.session_id) AS total
+FROM days d LEFT JOIN c ON c.action_date = d.action_date GROUP BY 1
+"""
+
 STREAM_INGEST_ACTIONS_SQL = f"""
 SELECT CAST(try_strptime(f.action_date, '%Y-%m-%d') AS DATE) AS action_date, user_id, session_id, page_id,
   ({VALID_TIME}) AS action_time, action, search_keyword, click_category_id, click_product_id,

@@ -63,12 +63,14 @@ SUMMARY_SCHEMA = StructType(
         StructField("end_time", TimestampNTZType()),
         StructField("page_count", LongType()),
         StructField("actions", LongType()),
+        StructField("inserted_in", IntegerType()),
+        StructField("changed_in", IntegerType()),
         StructField("merged_through", IntegerType()),
         StructField("bucket", IntegerType()),
     ]
 )
 
-LEDGER = "merge_no int, day string, done boolean"
+LEDGER = "merge_no int, day string, done boolean, inserted bigint, updated bigint, total bigint"
 NO_TIME = "none"
 
 
@@ -98,7 +100,15 @@ def _ledger(spark: SparkSession, database: str) -> dict[str, tuple[int, bool]]:
 
 
 def _record(spark: SparkSession, database: str, merge_no: int, day: str, done: bool) -> None:
-    spark.createDataFrame([(merge_no, day, done)], LEDGER).coalesce(1).write.mode("append").parquet(f"{database}/merges")
+    """Note that a merge has started or is done. What a finished merge did is
+    counted from the summary's own marks, so a merge that was stopped and
+    finished later gives the same counts."""
+    counts = (None, None, None)
+    if done:
+        inserted, total = F.col("inserted_in") == merge_no, F.col("inserted_in").isNotNull()
+        updated = (F.col("changed_in") == merge_no) & (F.col("inserted_in") < merge_no)
+        counts = tuple(_read(spark, f"{database}/session_summary", SUMMARY_SCHEMA).agg(*map(F.count_if, (inserted, updated, total))).first())
+    spark.createDataFrame([(merge_no, day, done, *counts)], LEDGER).coalesce(1).write.mode("append").parquet(f"{database}/merges")
 
 
 def merge_day(spark: SparkSession, actions: DataFrame, database: str, day: str, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -170,15 +180,18 @@ def _apply(spark: SparkSession, actions: DataFrame, database: str, day: str, mer
     delta = delta.join(F.broadcast(done_buckets), "bucket", "left_anti")
     touched = delta.select("bucket").distinct()
     old = stored.join(F.broadcast(touched), "bucket", "left_semi")
+    this_merge, start = F.lit(merge_no), F.least("start_time", "d_start")
     merged = (
         old.join(delta.drop("bucket"), "session_id", "full_outer")
         .select(
             "session_id",
-            F.least("start_time", "d_start").alias("start_time"),
+            start.alias("start_time"),
             F.greatest("end_time", "d_end").alias("end_time"),
             (F.coalesce("page_count", F.lit(0)) + F.coalesce("new_pages", F.lit(0))).cast("bigint").alias("page_count"),
             (F.coalesce("actions", F.lit(0)) + F.coalesce("d_actions", F.lit(0))).cast("bigint").alias("actions"),
-            F.lit(merge_no).alias("merged_through"),
+            F.coalesce("inserted_in", F.when(start.isNotNull(), this_merge)).alias("inserted_in"),
+            F.when(F.col("d_actions").isNotNull(), this_merge).otherwise(F.col("changed_in")).alias("changed_in"),
+            this_merge.alias("merged_through"),
             _bucket(buckets).alias("bucket"),
         )
         .repartition("bucket")
@@ -206,6 +219,40 @@ def current_summary(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+def merge_ledger(spark: SparkSession, database: str) -> DataFrame:
+    """Per merged log day, the sessions that its merge added to the summary and
+    those that it changed, and all sessions in the summary after it."""
+    done = _read(spark, f"{database}/merges", StructType.fromDDL(LEDGER)).where("done")
+    return done.select(F.to_date("day").alias("action_date"), "inserted", "updated", "total").distinct()
+
+
+def merged_through_by_bucket(spark: SparkSession, database: str) -> DataFrame:
+    """Per bucket of the summary, its sessions and the last log day that
+    changed any of them: buckets that a stopped merge didn't reach lag behind."""
+    days = _read(spark, f"{database}/merges", StructType.fromDDL(LEDGER)).select("merge_no", F.to_date("day").alias("merged_through")).distinct()
+    buckets = _read(spark, f"{database}/session_summary", SUMMARY_SCHEMA).groupBy("bucket").agg(
+        F.max("merged_through").alias("merge_no"), F.count_if(F.col("start_time").isNotNull()).alias("sessions")
+    )
+    return buckets.join(days, "merge_no").select("bucket", "merged_through", "sessions")
+
+
+# --- entry points over a data folder, each with tables of its own ----------------
+
+
 def merge_daily_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the folder's session summary table up to date, day by day."""
     return merge_log_by_day(spark, sources.visit_actions(spark, data_dir), database_for(spark, data_dir))
+
+
+def daily_merge_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the folder's log day by day; what each day's merge did."""
+    database = f"{database_for(spark, data_dir)}/ledger"
+    merge_log_by_day(spark, sources.visit_actions(spark, data_dir), database)
+    return merge_ledger(spark, database)
+
+
+def session_merge_by_bucket_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the folder's log day by day; how far each bucket has come."""
+    database = f"{database_for(spark, data_dir)}/buckets"
+    merge_log_by_day(spark, sources.visit_actions(spark, data_dir), database)
+    return merged_through_by_bucket(spark, database)

@@ -177,3 +177,8 @@ def test_daily_merge_restarts_and_reapplies_without_change(spark):
     assert got == want
     session_merge.merge_day(spark, actions, stopped, "2026-03-02", buckets=4)
     assert {tuple(r) for r in session_merge.current_summary(spark, stopped).collect()} == want
+    for database in (os.path.join(whole, "db"), stopped):
+        ledger = sorted((r.action_date.day, r.inserted, r.updated, r.total) for r in session_merge.merge_ledger(spark, database).collect())
+        assert ledger == [(2, 1, 0, 1), (3, 0, 1, 1), (4, 1, 0, 2)]
+        buckets = session_merge.merged_through_by_bucket(spark, database).collect()
+        assert sum(r.sessions for r in buckets) == 2 and max(r.merged_through for r in buckets) == dt.date(2026, 3, 4)
