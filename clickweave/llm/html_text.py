@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -39,40 +40,49 @@ ASIDE_WORDS = re.compile(
     r"share|sharing|social|related|recommend\w*|widget|toolbar|pagination|pager|login|signup|search)(?=$|[\s_-])",
     re.I,
 )
+# Parts of a class or id that tell what a layout has or lacks, not what the element is, such as "has-sidebar" and "ad-free".
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|without|no)[_-]\S*|(?<!\S)\S+[_-](?:free|open|closed|enabled|disabled)(?!\S)", re.I)
+# Of ASIDE_WORDS, those for parts that can be longer than a short article.
+LONG_ASIDE = re.compile(r"(?:^|[\s_-])(?:comments?|respond|discuss\w*|disqus\w*|foot\w*|contentinfo|cookies?|consent|gdpr)(?=$|[\s_-])", re.I)
 CONTENT = {"article", "main"}
 SPACE = re.compile(r"\s+")
 # Lines in the sliding window, and the text in it from which the main text can begin.
 WINDOW, SURGE = 3, 40
 
 
-def page_lines(html: str) -> list[tuple[str, int]]:
-    """The page's blocks in order, each with its text and how many characters
-    of it count as content."""
-    lines: list[tuple[str, int]] = []
-    text: list[str] = []
-    weight = 0
-    open_tags: list[tuple[str, bool]] = []
-    asides = links = contents = 0
-    aside_seen = False
-    has_content = re.search(r"<(?:article|main)[\s>]", html, re.I) is not None
+@dataclass(slots=True)
+class Part:
+    """The page, or an element in it that is an aside, a link or content."""
 
-    def end_line() -> None:
-        nonlocal text, weight, aside_seen
-        line = SPACE.sub(" ", unescape("".join(text))).strip()
-        if line or aside_seen:
-            lines.append((line, weight if line else 0))
-        text, weight, aside_seen = [], 0, False
+    above: int  # the part around it; -1 for the page
+    aside: bool = False
+    certain: bool = False  # an aside by its tag, whatever it holds
+    long: bool = False  # named as, or within, an aside that can be longer than the article
+    content: bool = False
+    link: bool = False
+    own: int = 0  # characters in it, but in no part below it
+
+
+def page_parts(html: str) -> tuple[list[Part], list[tuple[int, str]]]:
+    """The page's parts, outer ones first, and its text in order: each piece
+    with the number of its part, and -1 where a block begins or ends."""
+    parts = [Part(-1)]
+    pieces: list[tuple[int, str]] = []
+    # Names of the open elements, and the innermost part around each.
+    open_tags: list[tuple[str, int]] = []
+    part = contents = at = 0
 
     def add(some: str) -> None:
-        nonlocal weight, aside_seen
-        if asides:
-            aside_seen = aside_seen or not some.isspace()
-        elif some:
-            text.append(some)
-            if not links and (contents or not has_content):
-                weight += len(some.strip())
+        if some:
+            pieces.append((part, some))
+            parts[part].own += len(some.strip())
+
+    def close() -> str:
+        nonlocal part, contents
+        name, part = open_tags.pop()
+        contents -= name in CONTENT
+        return name
 
-    at = 0
     while (tag := MARKUP.search(html, at)) is not None:
         add(html[at : tag.start()])
         at = tag.end()
@@ -81,7 +91,7 @@ def page_lines(html: str) -> list[tuple[str, int]]:
             continue
         closing = bool(tag[1])
         if name not in INLINE:
-            end_line()
+            pieces.append((-1, ""))
         if name in RAW and not closing:
             end = RAW[name].search(html, at)
             at = end.end() if end else len(html)
@@ -90,28 +100,94 @@ def page_lines(html: str) -> list[tuple[str, int]]:
             continue
         if closing:
             if any(name == opened for opened, _ in open_tags):
-                while open_tags:
-                    opened, aside = open_tags.pop()
-                    asides -= aside
-                    links -= opened == "a"
-                    contents -= opened in CONTENT
-                    if opened == name:
-                        break
+                while close() != name:
+                    pass
             continue
         if name == "p":  # a paragraph ends where the next begins
             while open_tags and (open_tags[-1][0] == "p" or open_tags[-1][0] in INLINE):
-                opened, aside = open_tags.pop()
-                asides -= aside
-                links -= opened == "a"
-        aside = name in ASIDE or (name == "header" and not contents)
-        if not aside and tag[3] and name not in ("html", "body") and name not in CONTENT:
-            aside = any(ASIDE_WORDS.search(a or b or c) for a, b, c in NAMED.findall(tag[3]))
-        open_tags.append((name, aside))
-        asides += aside
-        links += name == "a"
-        contents += name in CONTENT
+                close()
+        open_tags.append((name, part))
+        content = name in CONTENT
+        certain = (name in ASIDE and name != "form") or (name == "header" and not contents)
+        names = ""
+        if not certain and tag[3] and name not in ("html", "body"):
+            names = " ".join(LAYOUT.sub(" ", a or b or c) for a, b, c in NAMED.findall(tag[3]))
+        aside = certain or name == "form" or (not content and bool(ASIDE_WORDS.search(names)))
+        if aside or content or name == "a":
+            long = parts[part].long or bool(LONG_ASIDE.search(names))
+            parts.append(Part(part, aside, certain, long, content, name == "a"))
+            part = len(parts) - 1
+        contents += content
     add(html[at:])
-    end_line()
+    return parts, pieces
+
+
+def find_content(parts: list[Part]) -> bool:
+    """Whether an article or main element holds the page's main text. Parts
+    around the main text are no longer marked as asides, whatever their name:
+    a class can tell of a page's layout."""
+    # Text outside links, without that of asides that can be longer than the article.
+    sizes = [0 if part.link else part.own for part in parts]
+    for at in range(len(parts) - 1, 0, -1):
+        part = parts[at]
+        if not part.certain and part.long <= parts[part.above].long:
+            sizes[part.above] += sizes[at]
+    base, found = 0, False
+    while True:
+        # Parts below the base: whether an aside lies between, and whether anything else than links does.
+        hidden, certain, apart = {base: False}, {base: False}, {base: False}
+        for at in range(base + 1, len(parts)):
+            part = parts[at]
+            if part.above in hidden:
+                hidden[at] = hidden[part.above] or part.aside
+                certain[at] = certain[part.above] or part.certain
+                apart[at] = apart[part.above] or part.aside or part.content
+        inner = [at for at in hidden if at != base and parts[at].content and sizes[at] and not certain[at]]
+        if not inner:
+            break
+        main = max(inner, key=lambda at: (not parts[at].long, sizes[at]))
+        if hidden[main] and sum(parts[at].own for at in apart if not apart[at] and not parts[at].link) >= sizes[main]:
+            break
+        above = parts[main].above
+        while above > base:
+            parts[above].aside = False
+            above = parts[above].above
+        base, found = main, True
+        if not any(hidden[at] for at in inner):
+            break
+    if not found:
+        for part, size in zip(parts, sizes):
+            if part.aside and not part.certain and not part.long and 2 * size > sizes[0]:
+                part.aside = False
+    return found
+
+
+def page_lines(html: str) -> list[tuple[str, int]]:
+    """The page's blocks in order, each with its text and how many characters
+    of it count as content."""
+    parts, pieces = page_parts(html)
+    has_content = find_content(parts)
+    asides, links, contents = [False], [False], [False]
+    for part in parts[1:]:
+        asides.append(asides[part.above] or part.aside)
+        links.append(links[part.above] or part.link)
+        contents.append(contents[part.above] or part.content)
+    lines: list[tuple[str, int]] = []
+    text: list[str] = []
+    weight = 0
+    aside_seen = False
+    for part, some in [*pieces, (-1, "")]:
+        if part < 0:
+            line = SPACE.sub(" ", unescape("".join(text))).strip() if text else ""
+            if line or aside_seen:
+                lines.append((line, weight if line else 0))
+            text, weight, aside_seen = [], 0, False
+        elif asides[part]:
+            aside_seen = aside_seen or not some.isspace()
+        else:
+            text.append(some)
+            if not links[part] and (contents[part] or not has_content):
+                weight += len(some.strip())
     return lines
 
 

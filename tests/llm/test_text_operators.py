@@ -178,6 +178,27 @@ def test_main_text_of_pages(page, text):
     assert html_text.main_text(page) == text
 
 
+LONG = "A paragraph that is long enough to stand out as main text."
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "content no-sidebar", "with-comments", "ad-free", "page--has-sidebar", "sidebar-right", "comments-area"])
+def test_a_wrapper_around_the_article_is_no_aside(name):
+    boxes = '<div class="sidebar"><p>Other posts</p></div><div class="comments"><article><p>Nice!</p></article></div>'
+    page = f'<div class="{name}"><article><h1>Title</h1><p>{LONG}</p></article>{boxes}</div><div>Imprint</div>'
+    assert html_text.main_text(page) == f"Title\n{LONG}"
+    assert html_text.main_text(f"<main>{page}</main>").startswith(f"Title\n{LONG}")
+    if "comments-area" not in name:
+        assert html_text.main_text(page.replace("article>", "div>")).startswith(f"Title\n{LONG}")
+
+
+def test_articles_in_asides_do_not_replace_the_main_text():
+    page = f'<div><p>{LONG}</p></div><div class="related"><article><p>Another post</p></article></div>'
+    assert html_text.main_text(page) == LONG
+    comments = f'<div id="comments"><article><p>{LONG} {LONG}</p></article></div>'
+    assert html_text.main_text(f"<article><p>{LONG}</p></article>{comments}") == LONG
+    assert html_text.main_text(f'<form id="page"><div><p>{LONG}</p></div></form>') == LONG
+
+
 def test_scores_for_empty_tables(spark):
     empty = rows_of(spark, [])
     assert jaccard_join.join_similar_texts(empty).count() == 0
