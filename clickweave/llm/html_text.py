@@ -1,11 +1,12 @@
 """The main text of a web page, by the distribution of its text over lines.
 
-Markup is stripped so that each block of the page is a line. Lines count by
-their text outside links and outside parts that name themselves as something
-else than content (menus, footers, sidebars, notices, adverts, forms, reader
-comments). Over a window that slides along the lines, these lengths rise
-sharply where the main text begins and drop to nothing where it ends; all
-lines between such points are kept, short ones too.
+Markup is stripped so that each block of the page is a line. Parts that name
+themselves as something else than content (menus, footers, sidebars, notices,
+adverts, forms, reader comments) are left out. If an article or main element
+holds the main text, all its other lines are kept. Else lines count by their
+text outside links. Over a window that slides along the lines, these lengths
+rise sharply where the main text begins and drop to nothing for good where it
+ends; all lines between are kept, short ones and links too.
 """
 
 from __future__ import annotations
@@ -126,12 +127,14 @@ def find_content(parts: list[Part]) -> bool:
     """Whether an article or main element holds the page's main text. Parts
     around the main text are no longer marked as asides, whatever their name:
     a class can tell of a page's layout."""
-    # Text outside links, without that of asides that can be longer than the article.
-    sizes = [0 if part.link else part.own for part in parts]
+    # Text with and without links, without that of asides that can be longer than the article.
+    sizes = [part.own for part in parts]
+    plain = [0 if part.link else part.own for part in parts]
     for at in range(len(parts) - 1, 0, -1):
         part = parts[at]
         if not part.certain and part.long <= parts[part.above].long:
             sizes[part.above] += sizes[at]
+            plain[part.above] += plain[at]
     base, found = 0, False
     while True:
         # Parts below the base: whether an aside lies between, and whether anything else than links does.
@@ -146,7 +149,7 @@ def find_content(parts: list[Part]) -> bool:
         if not inner:
             break
         main = max(inner, key=lambda at: (not parts[at].long, sizes[at]))
-        if hidden[main] and sum(parts[at].own for at in apart if not apart[at] and not parts[at].link) >= sizes[main]:
+        if (hidden[main] or not plain[main]) and sum(parts[at].own for at in apart if not apart[at] and not parts[at].link) >= sizes[main]:
             break
         above = parts[main].above
         while above > base:
@@ -156,15 +159,16 @@ def find_content(parts: list[Part]) -> bool:
         if not any(hidden[at] for at in inner):
             break
     if not found:
-        for part, size in zip(parts, sizes):
-            if part.aside and not part.certain and not part.long and 2 * size > sizes[0]:
+        for part, size in zip(parts, plain):
+            if part.aside and not part.certain and not part.long and 2 * size > plain[0]:
                 part.aside = False
     return found
 
 
 def page_lines(html: str) -> list[tuple[str, int]]:
     """The page's blocks in order, each with its text and how many characters
-    of it count as content."""
+    of it count as content. Asides are empty lines. If an article or main
+    element holds the main text, there are only the lines in such elements."""
     parts, pieces = page_parts(html)
     has_content = find_content(parts)
     asides, links, contents = [False], [False], [False]
@@ -179,14 +183,14 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     for part, some in [*pieces, (-1, "")]:
         if part < 0:
             line = SPACE.sub(" ", unescape("".join(text))).strip() if text else ""
-            if line or aside_seen:
+            if line or (aside_seen and not has_content):
                 lines.append((line, weight if line else 0))
             text, weight, aside_seen = [], 0, False
         elif asides[part]:
             aside_seen = aside_seen or not some.isspace()
-        else:
+        elif contents[part] or not has_content:
             text.append(some)
-            if not links[part] and (contents[part] or not has_content):
+            if has_content or not links[part]:
                 weight += len(some.strip())
     return lines
 
@@ -196,23 +200,16 @@ def main_text(html: str | None) -> str:
     lines = page_lines(html) if html else []
     weights = [weight for _, weight in lines]
     windows = [sum(weights[at : at + WINDOW]) for at in range(len(weights))]
-    kept: list[str] = []
-    largest: tuple[int, list[str]] = (0, [])
-    at = 0
-    while at < len(lines):
-        if not weights[at]:
-            at += 1
-            continue
-        # From a line with content to the first window without any.
-        end = at
-        while end < len(lines) and windows[end]:
-            end += 1
-        part = [line for line, _ in lines[at:end] if line]
-        if max(windows[at:end]) >= SURGE:
-            kept += part
-        largest = max(largest, (sum(weights[at:end]), part), key=lambda found: found[0])
-        at = end
-    return "\n".join(kept or largest[1])
+    counted = [at for at, weight in enumerate(weights) if weight]
+    if not counted:
+        return ""
+    # The main text begins with the lines that lead up to the first surge without a gap; a page of few words has none.
+    start = next((at for at, window in enumerate(windows) if window >= SURGE), counted[0])
+    while start and windows[start - 1]:
+        start -= 1
+    while not weights[start]:
+        start += 1
+    return "\n".join(line for line, _ in lines[start : counted[-1] + 1] if line)
 
 
 def _extraction(schema: pa.Schema, others: int) -> Callable:

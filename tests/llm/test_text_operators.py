@@ -199,6 +199,17 @@ def test_articles_in_asides_do_not_replace_the_main_text():
     assert html_text.main_text(f'<form id="page"><div><p>{LONG}</p></div></form>') == LONG
 
 
+@pytest.mark.parametrize("box", ["", '<div class="related"><p>One</p><p>Two</p><p>Three</p><p>Four</p></div>'])
+def test_no_block_of_an_article_is_lost(box):
+    links = "".join(f'<li><a href="#">Link {at}</a></li>' for at in range(4))
+    article = f'<h1><a href="#">Title</a></h1>{box}<p>{LONG}</p><ul>{links}</ul>{box}<p>Short.</p>{box}<p><a href="#">Source</a></p>'
+    text = f"Title\n{LONG}\nLink 0\nLink 1\nLink 2\nLink 3\nShort.\nSource"
+    assert html_text.main_text(f"<p>Slogan</p><article>{article}</article><p>Imprint</p>") == text
+    assert html_text.main_text('<article><p><a href="#">Source</a></p></article>') == "Source"
+    # Without an article element, links alone neither begin nor end the main text.
+    assert html_text.main_text(f"<div><p>{LONG}</p><ul>{links}</ul>{box}<p>Short.</p></div><ul>{links}</ul>") == f"{LONG}\nLink 0\nLink 1\nLink 2\nLink 3\nShort."
+
+
 def test_scores_for_empty_tables(spark):
     empty = rows_of(spark, [])
     assert jaccard_join.join_similar_texts(empty).count() == 0
