@@ -29,7 +29,8 @@ PREFIXES = (3, 4, 5, 6)
 EXAMPLES_PER_LABEL = 1000
 # The share of toxic documents among those with a word or beginning that marks toxicity.
 PURITY = 0.95
-TRAINING_WORDS = 300_000
+# Words, about, that one step of learning works on at once; all are used in each step.
+TOGETHER = 300_000
 STEPS = 30
 # Words of a stretch that is worked off side by side with others, and words before it that let its start forget its guess.
 STRETCH, LEAD = 512, 128
@@ -126,6 +127,46 @@ def label_words(found: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> tup
     return strong.any(axis=1), np.unique(found[strong])
 
 
+@dataclass
+class Examples:
+    """Labelled words of some whole texts. Word ``word[i]`` has the weight number ``mark[i]``."""
+
+    labels: np.ndarray
+    first: np.ndarray
+    word: np.ndarray
+    mark: np.ndarray
+
+
+def _examples(model: ToxicityModel, found: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[Examples]:
+    """All words, in parts of about ``TOGETHER``."""
+    ends = np.cumsum(counts)
+    cuts = np.unique(np.concatenate([[0], ends[np.flatnonzero(np.diff(ends // TOGETHER, append=-1))]]))
+    first = _first_words(counts)
+    out = []
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        places = model.places(found[start:end])
+        word, column = np.nonzero(places < len(model.known))
+        out.append(Examples(labels[start:end].astype(np.float64), first[start:end], word, places[word, column]))
+    return out
+
+
+def _rises(model: ToxicityModel, weights: np.ndarray, these: Examples) -> tuple[np.ndarray, np.ndarray]:
+    """How the likelihood of the words' labels rises with each weight, and with
+    the bias and the three weights between words."""
+    labels, inner = these.labels, ~these.first
+    evidence = np.bincount(these.word, weights[these.mark], len(labels)) + model.bias
+    odds, forward, backward = marginals(evidence, these.first, model)
+    wrong = labels - 1 / (1 + np.exp(-np.clip(odds, -40, 40)))
+    # Chances of each pair of neighbouring labels: clean-toxic, toxic-clean, toxic-toxic.
+    left = np.append(0.0, (forward + evidence)[:-1])[inner]
+    right = (evidence + backward)[inner]
+    pairs = np.exp(np.clip(np.stack([model.to_toxic + right, model.to_clean + left, model.stay_toxic + left + right]), -40, 40))
+    pairs /= 1 + pairs.sum(axis=0)
+    a, b = np.append(0.0, labels[:-1])[inner], labels[inner]
+    seen = np.array([((1 - a) * b).sum(), (a * (1 - b)).sum(), (a * b).sum()])
+    return np.bincount(these.mark, wrong[these.word], len(weights)), np.append(wrong.sum(), seen - pairs.sum(axis=1))
+
+
 def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     """Learn from texts labelled 1 (toxic) or 0 by gradient ascent on the
     likelihood of the word labels. Without both labels, nothing is toxic."""
@@ -135,38 +176,17 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     parts = [(features(words), words.counts) for words in map(find_words, in_parts(texts))]
     found, counts = (np.concatenate(arrays) for arrays in zip(*parts))
     labels, model.known = label_words(found, counts, toxic.astype(np.float64))
-    first = _first_words(counts)
-    # Enough texts for TRAINING_WORDS, toxic and others by turns.
-    turn = np.zeros(len(texts))
-    for value in (0, 1):
-        turn[toxic == value] = np.arange((toxic == value).sum())
-    order = np.argsort(turn, kind="stable")
-    chosen = order[: max(2, int(np.searchsorted(np.cumsum(counts[order]), TRAINING_WORDS)))]
-    used = np.isin(np.repeat(np.arange(len(texts)), counts), chosen)
-    found, labels, first = found[used], labels[used].astype(np.float64), first[used]
     chain = np.array([model.bias, model.to_toxic, model.to_clean, model.stay_toxic])
-    where = model.places(found)
     weights = np.zeros(len(model.known) + 1)
     mean = [np.zeros(len(weights)), np.zeros(4)]
     square = [np.zeros(len(weights)), np.zeros(4)]
-    before = np.append(0.0, labels[:-1])
-    inner = ~first
+    examples = _examples(model, found, labels, counts)
     for step in range(1, STEPS + 1):
         model.bias, model.to_toxic, model.to_clean, model.stay_toxic = chain.tolist()
-        evidence = weights[where].sum(axis=1) + model.bias
-        odds, forward, backward = marginals(evidence, first, model)
-        wrong = labels - 1 / (1 + np.exp(-np.clip(odds, -40, 40)))
-        # Chances of each pair of neighbouring labels: clean-toxic, toxic-clean, toxic-toxic.
-        left = np.append(0.0, (forward + evidence)[:-1])[inner]
-        right = (evidence + backward)[inner]
-        pairs = np.exp(np.clip(np.stack([model.to_toxic + right, model.to_clean + left, model.stay_toxic + left + right]), -40, 40))
-        pairs /= 1 + pairs.sum(axis=0)
-        a, b = before[inner], labels[inner]
-        seen = [((1 - a) * b).sum(), (a * (1 - b)).sum(), (a * b).sum()]
-        rise = [
-            np.bincount(where.ravel(), np.repeat(wrong, where.shape[1]), len(weights)) - 0.02 * weights,
-            np.array([wrong.sum(), *(np.array(seen) - pairs.sum(axis=1))]) - 0.02 * chain,
-        ]
+        rise = [-0.02 * weights, -0.02 * chain]
+        for example in examples:
+            for total, part in zip(rise, _rises(model, weights, example)):
+                total += part
         for k, (target, rate) in enumerate(((weights, 0.3), (chain, 0.1))):
             mean[k] = 0.9 * mean[k] + 0.1 * rise[k]
             square[k] = 0.99 * square[k] + 0.01 * rise[k] ** 2

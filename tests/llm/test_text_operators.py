@@ -124,6 +124,15 @@ def test_toxic_words_are_learned_and_located():
     assert toxicity.tag_texts(toxicity.fit_toxicity([], np.array([])), ["blorgh"])[0][0] < 0.5
 
 
+def test_toxic_words_of_the_last_texts_are_learned():
+    chooser = random.Random(8)
+    texts = [prose(chooser, 1000) for _ in range(500)]
+    for at in range(0, 500, 2):  # made-up insults, another one in the last texts
+        texts[at] += " blorgh" if at < 400 else " snarfle"
+    model = toxicity.fit_toxicity(texts, np.arange(500) % 2 == 0)
+    assert (toxicity.tag_texts(model, ["river1 blorgh lamp2", "river1 snarfle lamp2", "river1 lamp2"])[0] > 0.5).tolist() == [True, True, False]
+
+
 def test_marginals_match_enumeration():
     from itertools import product
 
