@@ -24,6 +24,7 @@ WIDTHS = (2, 3, 4)
 FILTERS_PER_WIDTH = 10
 FILTERS = FILTERS_PER_WIDTH * len(WIDTHS)
 EXAMPLES_PER_LANGUAGE = 400
+# Windows of a text that each round learns from; the next round takes others.
 WINDOWS_PER_EXAMPLE = 6
 ROUNDS, TOGETHER = 6, 64
 UNKNOWN = "und"
@@ -81,13 +82,14 @@ def fit_language(texts: list[str], languages: np.ndarray) -> LanguageModel:
     )
     windows, counts = cut_windows(texts)
     owner = np.repeat(np.arange(len(texts)), counts)
+    # Each text's windows in random order, and the place of each in it.
+    shuffled = np.lexsort((chooser.random(len(owner)), owner))
     place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    chosen = np.flatnonzero(place < WINDOWS_PER_EXAMPLE)
     weights = [model.bytes, model.filters, model.filter_bias, model.output, model.output_bias]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     step = 0
-    for _ in range(ROUNDS):
-        order = chooser.permutation(chosen)
+    for turn in range(ROUNDS):
+        order = chooser.permutation(shuffled[(place - turn * WINDOWS_PER_EXAMPLE) % counts[owner] < WINDOWS_PER_EXAMPLE])
         for start in range(0, len(order), TOGETHER):
             batch = order[start : start + TOGETHER]
             own = windows[batch]

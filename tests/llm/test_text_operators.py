@@ -170,6 +170,16 @@ def test_language_of_held_out_texts():
     assert language.name_languages(model, [None, "", "12 !"])[0] == ["und"] * 3
 
 
+def test_language_is_learned_from_whole_texts():
+    chooser = random.Random(9)
+    parts = {"xa": ["the", "ing", "wh", "and"], "xb": ["sch", "ung", "ein", "ü"]}
+    texts = [(name, " ".join("".join(chooser.choices(own, k=3)) for _ in range(200))) for _ in range(60) for name, own in parts.items()]
+    opening = "Licence: all may use it. " * 40
+    model = language.fit_language([opening + t for _, t in texts[:80]], np.array([name for name, _ in texts[:80]]))
+    names, _ = language.name_languages(model, [t for _, t in texts[80:]])
+    assert np.mean([a == b for a, (b, _) in zip(names, texts[80:])]) > 0.95
+
+
 PAGE = """<html><head><title>x</title><style>p{}</style></head><body><header><div>A long slogan of this web site that goes on and on</div></header>
 <div id="cookie-notice">We use cookies and other things to make this site better for you.</div>
 <div class="sidebar"><p>A long teaser in the side bar which is no article text at all.</p></div>
