@@ -27,7 +27,6 @@ HIDDEN = 24
 NEIGHBOURS = (1, 2)
 CAPITALS, REPEATED = 0, 1
 EXAMPLES_PER_LABEL = 1000
-CONTEXT_UNITS = 1_000_000
 USUAL_UNITS = 30
 STEPS = 300
 
@@ -91,15 +90,17 @@ def random_vectors() -> np.ndarray:
     return vectors
 
 
-def context_vectors(units: np.ndarray) -> np.ndarray:
-    """Each unit's own random vector and the direction of its contexts."""
+def context_vectors(parts: list[np.ndarray]) -> np.ndarray:
+    """Each unit's own random vector and the direction of its contexts in all parts of the sample."""
     own = random_vectors()
-    units = units[:CONTEXT_UNITS]
     sums = np.zeros((UNITS, DIMENSIONS))
-    for apart in NEIGHBOURS:
-        for here, there in ((units[apart:], units[:-apart]), (units[:-apart], units[apart:])):
-            for dimension in range(DIMENSIONS):
-                sums[:, dimension] += np.bincount(here, own[there, dimension], UNITS)
+    for units in parts:
+        for apart in NEIGHBOURS:
+            pairs, times = np.unique(units[apart:] * UNITS + units[:-apart], return_counts=True)
+            later, earlier = pairs // UNITS, pairs % UNITS
+            for here, there in ((later, earlier), (earlier, later)):
+                for dimension in range(DIMENSIONS):
+                    sums[:, dimension] += np.bincount(here, times * own[there, dimension], UNITS)
     sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
     return (own / np.linalg.norm(own, axis=1, keepdims=True).clip(1) + sums).astype(np.float32)
 
@@ -129,7 +130,7 @@ def fit_quality(texts: list[str], good: np.ndarray) -> QualityModel:
     temperature. If all labels are equal, every text scores that label."""
     parts = [text_units(part) for part in in_parts(texts)] or [text_units([])]
     units, counts = (np.concatenate(arrays) for arrays in zip(*parts))
-    vectors = context_vectors(units)
+    vectors = context_vectors([part for part, _ in parts])
     good = good.astype(np.float64)
     of_good = units[np.repeat(good == 1, counts)]
     usual = np.bincount(of_good, minlength=UNITS) @ vectors / max(len(of_good), 1)

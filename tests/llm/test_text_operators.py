@@ -160,6 +160,14 @@ def test_quality_tells_prose_from_junk():
     assert quality.rate_texts(model, [None, "", " \n"]).tolist() == [0.6] * 3
 
 
+def test_words_of_the_last_texts_get_context_vectors():
+    texts = [" ".join(WORDS * 5000)] * 20 + ["a violet lantern glows"]
+    model = quality.fit_quality(texts, np.arange(21) % 2)
+    unit = quality.text_units(["lantern"])[0][0]
+    own = quality.random_vectors()[unit]
+    assert np.linalg.norm(model.vectors[unit] - own / np.linalg.norm(own)) == pytest.approx(1, abs=1e-3)
+
+
 def test_language_of_held_out_texts():
     chooser = random.Random(6)
     parts = {"xa": ["the", "ing", "wh", "and"], "xb": ["sch", "ung", "ein", "ü"], "xc": ["eau", "oi", "é", "que"]}
