@@ -8,7 +8,9 @@ root holds no rank, the word is done. A word of n bytes thus takes n log n
 steps however it merges, also a run of a million equal characters.
 
 Texts are cut into words first, and each Spark task keeps the ids of recent
-words, up to a bound in bytes. The vocabulary is a ``tokenizers`` JSON file of
+words, up to a bound in bytes. The trees of many short words are worked off
+side by side: one numpy step takes the roots of all of them and does their
+merges and updates; only long words are merged one by one. The vocabulary is a ``tokenizers`` JSON file of
 a byte-level BPE model. It is read where the job is planned and broadcast; such
 a file is a few megabytes and doesn't grow with the data.
 """
@@ -33,6 +35,9 @@ from clickweave.llm.token_counts import byte_symbols
 # Words and ids that a task keeps between slices of texts, and what Python adds to each entry.
 CACHED_BYTES, ENTRY_BYTES = 150_000_000, 200
 NO_MERGE = 1 << 62
+# Words of up to this many adjacent pairs are merged side by side, this many at once.
+SHORT_PAIRS, WORDS_AT_ONCE = 64, 16_384
+SLICE_BYTES = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -132,46 +137,131 @@ def merge_symbols(symbols: list[int], merges: dict[int, int], merged_ids: list[i
     return [symbol for symbol in symbols if symbol >= 0]
 
 
+class MergeForest:
+    """Merges many short words at once, each with a segment tree of its own."""
+
+    def __init__(self, vocabulary: MergeVocabulary):
+        pairs = np.array(sorted(vocabulary.merges.items()), dtype=np.int64).reshape(-1, 2)
+        self.pairs, self.ranks = pairs.T.copy()
+        self.merged_ids = np.array(vocabulary.merged_ids, dtype=np.int64)
+        self.byte_ids = np.array(vocabulary.byte_ids, dtype=np.int64)
+
+    def pair_values(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """What the leaf ``at`` holds for a pair of symbols: its rank and place."""
+        if not len(self.pairs):
+            return np.full(left.shape, NO_MERGE)
+        wanted = left << 32 | right
+        found = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        known = (self.pairs[found] == wanted) & (left >= 0) & (right >= 0)
+        return np.where(known, self.ranks[found] << 32 | at, NO_MERGE)
+
+    def merge(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words with at most ``width`` pairs, a power of two: all
+        in a row, and how many each word has. Words are ranges of ``data``."""
+        count, places = len(starts), np.arange(width + 1)
+        # Column width + 1 stands for what comes before the first symbol and after the last.
+        symbols = np.full((count, width + 2), -1, dtype=np.int64)
+        inside = places < sizes[:, None]
+        symbols[:, :-1][inside] = self.byte_ids[data[(starts[:, None] + places)[inside]]]
+        after = np.tile(np.append(places + 1, 0), (count, 1))
+        before = np.tile(np.append(places - 1, 0), (count, 1))
+        before[:, 0] = width + 1
+        tree = np.empty((2 * width, count), dtype=np.int64)
+        tree[width:] = self.pair_values(symbols[:, :width], symbols[:, 1 : width + 1], places[:width]).T
+        level = width
+        while level > 1:
+            tree[level // 2 : level] = np.minimum(tree[level : 2 * level : 2], tree[level + 1 : 2 * level : 2])
+            level //= 2
+        while len(active := np.flatnonzero(tree[1] != NO_MERGE)):
+            lowest = tree[1, active]
+            at = lowest & 0xFFFFFFFF
+            gone = after[active, at]
+            symbols[active, at] = made = self.merged_ids[lowest >> 32]
+            symbols[active, gone] = -1
+            after[active, at] = following = after[active, gone]
+            before[active, following] = at
+            preceding = before[active, at]
+            first = preceding == width + 1
+            leaves = np.stack([np.minimum(gone, width - 1), np.minimum(at, width - 1), np.where(first, at, preceding)])
+            tree[width + gone[gone < width], active[gone < width]] = NO_MERGE
+            tree[width + at, active] = self.pair_values(made, symbols[active, following], at)
+            some = np.flatnonzero(~first)
+            tree[width + preceding[some], active[some]] = self.pair_values(symbols[active[some], preceding[some]], made[some], preceding[some])
+            nodes = (leaves + width) >> 1
+            while nodes[0, 0] >= 1:
+                tree[nodes, active] = np.minimum(tree[2 * nodes, active], tree[2 * nodes + 1, active])
+                nodes >>= 1
+        left = symbols >= 0
+        return symbols[left], left.sum(axis=1)
+
+
 class TreeEncoder:
     """Encodes and decodes texts, keeping the ids of recent words."""
 
     def __init__(self, vocabulary: MergeVocabulary):
         self.vocabulary = vocabulary
+        self.forest = MergeForest(vocabulary)
         self.split = regex.compile(SPLIT_PATTERN.replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").replace(r"\S", f"[^{SPACE}]"))
-        self.special = re.compile("(" + "|".join(map(re.escape, sorted(vocabulary.special_ids, key=len, reverse=True))) + ")")
+        special = sorted(vocabulary.special_ids, key=len, reverse=True)
+        self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")" if special else "((?!))")
         self.words: dict[str, bytes] = {}
         self.held = 0
 
-    def encode_word(self, word: str) -> bytes:
-        known, byte_ids = self.vocabulary, self.vocabulary.byte_ids
-        ids = [
-            number
-            for piece in self.split.findall(word)
-            for number in merge_symbols([byte_ids[value] for value in piece.encode()], known.merges, known.merged_ids)
-        ]
-        return np.array(ids, dtype="<u4").tobytes()
-
-    def encode_plain(self, text: str) -> bytes:
-        """Ids of a text without special tokens."""
-        found = WORD.findall(text)
-        words = self.words
-        for word in set(found) - words.keys():
-            words[word] = ids = self.encode_word(word)
-            self.held += ENTRY_BYTES + 4 * len(word) + len(ids)
-        return b"".join(map(words.__getitem__, found))
-
-    def encode(self, text: str | None) -> bytes:
-        """A text's ids as little-endian 32-bit integers in a row."""
-        if not text:
-            return b""
+    def encode_pieces(self, pieces: list[str]) -> tuple[bytes, np.ndarray]:
+        """The ids of all pieces, matches of the split pattern, in a row, and
+        how many each has."""
+        encoded = [piece.encode() for piece in pieces]
+        sizes = np.array(list(map(len, encoded)), dtype=np.int64)
+        starts = np.cumsum(sizes) - sizes
+        data = np.frombuffer(b"".join(encoded), dtype=np.uint8)
+        counts = np.zeros(len(pieces), dtype=np.int64)
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        known, low, width = self.vocabulary, 0, 1
+        while width <= SHORT_PAIRS:
+            members = np.flatnonzero((sizes > low) & (sizes <= width + 1))
+            for some in np.split(members, range(WORDS_AT_ONCE, len(members), WORDS_AT_ONCE)):
+                ids, counts[some] = self.forest.merge(data, starts[some], sizes[some], width)
+                done.append((some, ids))
+            low, width = width + 1, 2 * width
+        for at in np.flatnonzero(sizes > low).tolist():
+            ids = merge_symbols([known.byte_ids[value] for value in encoded[at]], known.merges, known.merged_ids)
+            counts[at] = len(ids)
+            done.append((np.array([at]), np.array(ids)))
+        # Back into the order of the pieces.
+        row = np.empty(int(counts.sum()), dtype="<u4")
+        firsts = np.cumsum(counts) - counts
+        for some, ids in done:
+            own = counts[some]
+            row[np.repeat(firsts[some] - (np.cumsum(own) - own), own) + np.arange(len(ids))] = ids
+        return row.tobytes(), counts
+
+    def learn_words(self, words: list[str]) -> None:
+        if not words:
+            return
+        pieces = list(map(self.split.findall, words))
+        data, counts = self.encode_pieces([piece for own in pieces for piece in own])
+        ends = 4 * np.cumsum(counts)[np.cumsum(list(map(len, pieces))) - 1]
+        self.held += ENTRY_BYTES * len(words) + 4 * sum(map(len, words)) + len(data)
+        ends = ends.tolist()
+        self.words.update((word, data[start:end]) for word, start, end in zip(words, [0, *ends], ends))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit integers in a row."""
         if self.held > CACHED_BYTES:
             self.words.clear()
             self.held = 0
-        special = self.vocabulary.special_ids
-        if not special or not self.special.search(text):
-            return self.encode_plain(text)
-        parts = self.special.split(text)
-        return b"".join(special[part].to_bytes(4, "little") if at % 2 else self.encode_plain(part) for at, part in enumerate(parts))
+        # Every second part is a special token.
+        parts = [self.special.split(text) if text else [] for text in texts]
+        found = [[WORD.findall(part) for part in own[::2]] for own in parts]
+        self.learn_words(list(set().union(*(words for own in found for words in own)).difference(self.words)))
+        look_up, special = self.words.__getitem__, self.vocabulary.special_ids
+        rows = []
+        for own, plain in zip(parts, found):
+            ids = [b"".join(map(look_up, words)) for words in plain]
+            for at, token in enumerate(own[1::2]):
+                ids[at] += special[token].to_bytes(4, "little")
+            rows.append(b"".join(ids))
+        return rows
 
     def decode(self, ids: bytes) -> str:
         """The text that ids stand for, special tokens included."""
@@ -182,8 +272,8 @@ class TreeEncoder:
 def _encoding(shared, packed: bool, decoded: bool, schema: pa.Schema) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TreeEncoder(shared.value)
-        for batch, texts in text_slices(batches, 1):
-            rows = [encoder.encode(text) for text in texts]
+        for batch, texts in text_slices(batches, 1, SLICE_BYTES):
+            rows = encoder.encode(texts)
             if packed:
                 columns = [batch.column(0), pa.array(rows, pa.binary())]
             else:

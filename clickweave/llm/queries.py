@@ -13,6 +13,7 @@ from clickweave.llm.html_text import extract_main_text
 from clickweave.llm.jaccard_join import join_similar_texts
 from clickweave.llm.labelled import fold
 from clickweave.llm.language import identify_languages, learn_languages
+from clickweave.llm.merge_tree import encode_with_merges, read_merges
 from clickweave.llm.metric_search import search_greatest_products
 from clickweave.llm.packing import pack_documents, token_lengths
 from clickweave.llm.quality import learn_quality, score_quality
@@ -47,6 +48,19 @@ def encoded_document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of tokens and digests of its packed ids and of
+    the text they decode to."""
+    vocabulary = read_merges(tokenizer_file("byte_bpe_50k.json"))
+    encoded = encode_with_merges(table(spark, data_dir, "documents"), vocabulary, packed=True, decoded=True)
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its bytes and tokens, and whether it exceeds the context."""
     vocabulary = read_vocabulary(tokenizer_file("word_bpe_49k.json"))
