@@ -64,6 +64,11 @@ def latest_runs(spark: SparkSession, location: str) -> dict[str, list[str]]:
     return found
 
 
+def commit_times(spark: SparkSession, location: str) -> dict[str, int]:
+    """When each part was last committed, in nanoseconds."""
+    return dict(_commits(spark, location).groupBy("part").agg(F.max("committed_at")).collect())
+
+
 def read_run(spark: SparkSession, location: str, run: str, schema: StructType) -> DataFrame:
     """The rows of one run, columns in the schema's order."""
     return spark.read.schema(schema).parquet(f"{location}/runs/{run}").select(*schema.fieldNames())
