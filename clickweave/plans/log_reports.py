@@ -6,7 +6,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave import sources
-from clickweave.operators import category_mix, cooccurrence, graphs, landing, pages, purchases, quality, sessions, sketches, traffic
+from clickweave.operators import (
+    category_mix,
+    cooccurrence,
+    graphs,
+    journeys,
+    landing,
+    misspellings,
+    pages,
+    purchases,
+    quality,
+    sessions,
+    sketches,
+    survival,
+    traffic,
+)
 
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +153,23 @@ def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_figures_as_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.daily_figures_as_landed(_actions(spark, data_dir))
+
+
+def search_to_payment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.search_to_payment_funnel(_actions(spark, data_dir))
+
+
+def frequent_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.frequent_page_paths(_actions(spark, data_dir))
+
+
+def peak_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.peak_open_sessions(_actions(spark, data_dir))
+
+
+def time_to_first_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survival.time_to_first_payment(_actions(spark, data_dir))
+
+
+def misspelt_search_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return misspellings.misspelt_search_phrases(_actions(spark, data_dir))
