@@ -4,9 +4,8 @@ Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) with a
 1% relative standard deviation, so a 5% error is five deviations away; a
 sketch is a few kilobytes per group whatever the number of rows. Quantiles use
 Spark's Greenwald-Khanna summaries (``percentile_approx``) with a rank error of
-1 / accuracy. The busiest pages come from one aggregation pass whose map-side
-partial counts hold one entry per page seen by a task, then a top-k that keeps
-k rows per task.
+1 / accuracy. The busiest pages and phrases come from Spark's heavy-hitter
+summaries (``approx_top_k``), which drop rare values when they are full.
 """
 
 from __future__ import annotations
@@ -17,8 +16,11 @@ from pyspark.sql import functions as F
 from clickweave.functions.actions import is_action
 from clickweave.functions.times import hour_start
 from clickweave.operators.sessions import action_ts
+from clickweave.operators.traffic import normalized_keyword
 
 DISTINCT_RSD = 0.01
+# Values that a heavy-hitter summary keeps; estimates are off by 0.04% of all rows at most.
+TRACKED_ITEMS = 10_000
 QUANTILE_ACCURACY = 10_000
 
 
@@ -52,8 +54,26 @@ def approx_duration_quantiles(profile: DataFrame) -> DataFrame:
     )
 
 
+def most_frequent(rows: DataFrame, column: str, k: int, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """The ``k`` most frequent values of ``column``, nulls left out, with
+    estimated counts in ``estimate``.
+
+    One pass, in which every task remembers at most ``tracked`` values. An
+    estimate is off by at most 3.5 / ``tracked`` of all rows, and exact while
+    there are no more than ``tracked`` different values.
+    """
+    top = rows.where(F.col(column).isNotNull()).select(F.expr(f"approx_top_k({column}, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias(column), F.col("count").alias("estimate"))
+
+
 def approx_top_pages(actions: DataFrame, k: int = 20) -> DataFrame:
-    counts = actions.where(F.col("page_id").isNotNull()).groupBy("page_id").agg(
-        F.count(F.lit(1)).cast("double").alias("est_actions")
-    )
-    return counts.orderBy(F.desc("est_actions"), F.asc("page_id")).limit(k)
+    """The busiest pages with estimated action counts."""
+    return most_frequent(actions, "page_id", k).select("page_id", F.col("estimate").cast("double").alias("est_actions"))
+
+
+def approx_top_search_phrases(actions: DataFrame, k: int = 50) -> DataFrame:
+    """The busiest search phrases with estimated searches, for a log with more
+    different phrases than a task could hold. Case and surrounding spaces are
+    ignored."""
+    searches = actions.where(F.col("action") == "searchkeys").select(normalized_keyword().alias("keyword")).where("keyword <> ''")
+    return most_frequent(searches, "keyword", k).select("keyword", F.col("estimate").cast("double").alias("est_searches"))

@@ -135,6 +135,10 @@ def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_top_pages(_actions(spark, data_dir))
 
 
+def approx_top_search_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_search_phrases(_actions(spark, data_dir))
+
+
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.page_rank(pages.page_transitions(_actions(spark, data_dir)))
 
