@@ -5,13 +5,15 @@ themselves as something else than content (menus, footers, sidebars, notices,
 adverts, forms, reader comments) are left out. If an article or main element
 holds the main text, all its other lines are kept. Else lines count by their
 text outside links. Over a window that slides along the lines, these lengths
-rise sharply where the main text begins and drop to nothing for good where it
-ends; all lines between are kept, short ones and links too.
+rise sharply where the main text begins and dive for good where it ends; all
+lines between are kept, short ones and links too, and of those after the dive
+only sentences.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -24,11 +26,13 @@ from clickweave.llm.batches import text_slices
 
 # A comment, a declaration, or a tag with its name and attributes.
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|</?[a-zA-Z][^>]*>", re.S)
-NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMED = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements whose content is no text.
 RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "title", "textarea", "template", "noscript", "iframe", "svg", "select")}
 # Elements that aren't part of an article.
 ASIDE = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
+# Elements whose names don't tell that they are asides. Site generators name headings, and sections by their id, after what they say.
+UNNAMED = {"html", "body", "h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q",
@@ -49,6 +53,9 @@ CONTENT = {"article", "main"}
 SPACE = re.compile(r"\s+")
 # Lines in the sliding window, and the text in it from which the main text can begin.
 WINDOW, SURGE = 3, 40
+# How a line ends that can belong to the main text though little text is around it.
+SENTENCE_END = re.compile(r"""[.!?…:;。！？][\s"'”’»)\]]*$""")
+COPYRIGHT = re.compile(r"©|\(c\)|\bcopyright\b", re.I)
 
 
 @dataclass(slots=True)
@@ -66,12 +73,18 @@ class Part:
 
 def page_parts(html: str) -> tuple[list[Part], list[tuple[int, str]]]:
     """The page's parts, outer ones first, and its text in order: each piece
-    with the number of its part, and -1 where a block begins or ends."""
+    with the number of its part. Where a block begins or ends, the number is
+    -1 less the number of elements open around it."""
     parts = [Part(-1)]
     pieces: list[tuple[int, str]] = []
-    # Names of the open elements, and the innermost part around each.
+    # Names of the open elements, the innermost part around each, and how many have each name.
     open_tags: list[tuple[str, int]] = []
+    opened: Counter[str] = Counter()
     part = contents = at = 0
+    # No tag ends after this place: what follows is text, up to a comment that isn't closed.
+    last = html.rfind(">")
+    comment = html.find("<!--", last + 1)
+    html = html[:comment] if comment >= 0 else html
 
     def add(some: str) -> None:
         if some:
@@ -81,10 +94,11 @@ def page_parts(html: str) -> tuple[list[Part], list[tuple[int, str]]]:
     def close() -> str:
         nonlocal part, contents
         name, part = open_tags.pop()
+        opened[name] -= 1
         contents -= name in CONTENT
         return name
 
-    while (tag := MARKUP.search(html, at)) is not None:
+    while at <= last and (tag := MARKUP.search(html, at)) is not None:
         add(html[at : tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
@@ -92,7 +106,7 @@ def page_parts(html: str) -> tuple[list[Part], list[tuple[int, str]]]:
             continue
         closing = bool(tag[1])
         if name not in INLINE:
-            pieces.append((-1, ""))
+            pieces.append((-1 - len(open_tags), ""))
         if name in RAW and not closing:
             end = RAW[name].search(html, at)
             at = end.end() if end else len(html)
@@ -100,19 +114,22 @@ def page_parts(html: str) -> tuple[list[Part], list[tuple[int, str]]]:
         if name in VOID:
             continue
         if closing:
-            if any(name == opened for opened, _ in open_tags):
+            if opened[name]:
                 while close() != name:
                     pass
+                if name not in INLINE:
+                    pieces.append((-1 - len(open_tags), ""))
             continue
         if name == "p":  # a paragraph ends where the next begins
             while open_tags and (open_tags[-1][0] == "p" or open_tags[-1][0] in INLINE):
                 close()
         open_tags.append((name, part))
+        opened[name] += 1
         content = name in CONTENT
         certain = (name in ASIDE and name != "form") or (name == "header" and not contents)
         names = ""
-        if not certain and tag[3] and name not in ("html", "body"):
-            names = " ".join(LAYOUT.sub(" ", a or b or c) for a, b, c in NAMED.findall(tag[3]))
+        if not certain and tag[3] and name not in UNNAMED:
+            names = " ".join(LAYOUT.sub(" ", a or b or c) for kind, a, b, c in NAMED.findall(tag[3]) if name != "section" or kind.lower() != "id" or LONG_ASIDE.search(a or b or c))
         aside = certain or name == "form" or (not content and bool(ASIDE_WORDS.search(names)))
         if aside or content or name == "a":
             long = parts[part].long or bool(LONG_ASIDE.search(names))
@@ -165,10 +182,12 @@ def find_content(parts: list[Part]) -> bool:
     return found
 
 
-def page_lines(html: str) -> list[tuple[str, int]]:
+def page_lines(html: str) -> tuple[list[tuple[str, int, int, int]], bool]:
     """The page's blocks in order, each with its text and how many characters
-    of it count as content. Asides are empty lines. If an article or main
-    element holds the main text, there are only the lines in such elements."""
+    of it count as content, how many elements are open around it, and the
+    fewest that were since the line before it. Asides are empty lines. If an
+    article or main element holds the main text, which the second value tells,
+    there are only the lines in such elements."""
     parts, pieces = page_parts(html)
     has_content = find_content(parts)
     asides, links, contents = [False], [False], [False]
@@ -176,29 +195,32 @@ def page_lines(html: str) -> list[tuple[str, int]]:
         asides.append(asides[part.above] or part.aside)
         links.append(links[part.above] or part.link)
         contents.append(contents[part.above] or part.content)
-    lines: list[tuple[str, int]] = []
+    lines: list[tuple[str, int, int, int]] = []
     text: list[str] = []
-    weight = 0
+    weight = around = fewest = 0
     aside_seen = False
     for part, some in [*pieces, (-1, "")]:
         if part < 0:
             line = SPACE.sub(" ", unescape("".join(text))).strip() if text else ""
             if line or (aside_seen and not has_content):
-                lines.append((line, weight if line else 0))
+                lines.append((line, weight if line else 0, around, fewest))
+                fewest = around
             text, weight, aside_seen = [], 0, False
+            around = -1 - part
+            fewest = min(fewest, around)
         elif asides[part]:
             aside_seen = aside_seen or not some.isspace()
         elif contents[part] or not has_content:
             text.append(some)
             if has_content or not links[part]:
                 weight += len(some.strip())
-    return lines
+    return lines, has_content
 
 
 def main_text(html: str | None) -> str:
     """The main text, a line for each block; empty if there is none."""
-    lines = page_lines(html) if html else []
-    weights = [weight for _, weight in lines]
+    lines, has_content = page_lines(html) if html else ([], False)
+    weights = [weight for _, weight, _, _ in lines]
     windows = [sum(weights[at : at + WINDOW]) for at in range(len(weights))]
     counted = [at for at, weight in enumerate(weights) if weight]
     if not counted:
@@ -209,7 +231,14 @@ def main_text(html: str | None) -> str:
         start -= 1
     while not weights[start]:
         start += 1
-    return "\n".join(line for line, _ in lines[start : counted[-1] + 1] if line)
+    end = counted[-1]
+    if not has_content:
+        # After the last dive, and outside the element around the text, only sentences still belong to it, not the page's small print.
+        dive = max((at for at in range(end + 1) if windows[at] >= SURGE and weights[at] >= SURGE / WINDOW), default=end)
+        outside = next((at for at in range(dive + 1, end + 1) if lines[at][3] < lines[dive][2]), end + 1)
+        while end >= outside and (not weights[end] or COPYRIGHT.search(lines[end][0]) or not SENTENCE_END.search(lines[end][0])):
+            end -= 1
+    return "\n".join(line[0] for line in lines[start : end + 1] if line[0])
 
 
 def _extraction(schema: pa.Schema, others: int) -> Callable:
