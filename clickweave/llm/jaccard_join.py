@@ -241,15 +241,44 @@ def join_similar_texts(
     ``n_links`` (how many other rows are similar to this one directly), a row
     for each row of ``docs``. Texts with the same words are similar; one
     without words, or null, is similar to none and is a group of its own. Rows
-    that repeat an id count as copies of each other. Ids are whole numbers; a
-    row without an id stands alone. Other columns are left out.
+    that repeat an id are texts of their own, which may be in different groups.
+    Ids are whole numbers; a row without an id stands alone. Other columns are
+    left out.
 
     A pair at exactly the threshold of 0.8 shares no band, and so is missed,
     once in about 500,000 cases; pairs above it far less often.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    if _repeats(rows):
+        numbered = _numbered(rows)
+        found = _number_groups(numbered, threshold, words).drop("row", "first_row")
+    else:
+        found = _join_texts(rows, threshold, words)
+    return found.withColumnRenamed("id", id_column)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """The rows with a number each, fixed by writing them down."""
+    checkpoint_root(rows.sparkSession)
+    return rows.withColumn("row", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def _number_groups(numbered: DataFrame, threshold: float, words: int) -> DataFrame:
+    """The groups of rows whose ids repeat: ``id, class_id, n_links``, the
+    row's number and that of the group's first row, by id and then number."""
+    texts = numbered.select(F.when(F.col("id").isNotNull(), F.col("row")).alias("id"), "text").where("id IS NOT NULL")
+    groups = _join_texts(texts, threshold, words).select(F.col("id").alias("row"), F.col("class_id").alias("group"), "n_links")
+    placed = numbered.select("id", "row").join(groups, "row", "left")
+    firsts = placed.where("group IS NOT NULL").groupBy("group").agg(F.min(F.struct("id", "row")).alias("first"))
+    return placed.join(firsts, "group", "left").select(
+        "id", F.col("first.id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "row", F.col("first.row").alias("first_row")
+    )
+
+
+def _join_texts(rows: DataFrame, threshold: float, words: int) -> DataFrame:
+    """The groups of ``rows`` of ``id, text`` without repeated ids."""
+    spark = rows.sparkSession
+    checkpoint_root(spark)
     signatures = rows.mapInArrow(
         _signatures(words), "id long, key1 long, key2 long, chars long, bands array<long>"
     ).checkpoint(eager=True)
@@ -288,7 +317,7 @@ def join_similar_texts(
         .drop("other")
     )
     compared = (
-        placed.join(rows.dropDuplicates(["id"]) if _repeats(rows) else rows, "id")
+        placed.join(rows, "id")
         .repartition("bucket", "low", "high")
         .sortWithinPartitions("bucket", "low", "high")
         .select("id", "copies", "band", "bucket", "block", "low", "high", "text")
@@ -311,20 +340,22 @@ def join_similar_texts(
     return (
         signatures.select("id", F.when(F.col("id").isNotNull(), F.col("key1")).alias("key1"), "key2")
         .join(found, ["key1", "key2"], "left")
-        .select(F.col("id").alias(id_column), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+        .select("id", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
     )
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """``docs`` with one document of each group of similar texts, the one with
-    the smallest ``doc_id``, and all columns. Of rows that repeat a ``doc_id``
-    one stays; rows without one all stay."""
-    groups = join_similar_texts(docs, threshold, words)
-    others = groups.where("doc_id <> class_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    the smallest ``doc_id``, and all columns. Different texts all stay, also
+    under the same ``doc_id``; so do rows without one."""
     if _repeats(docs.select(F.col("doc_id").alias("id"))):
-        kept = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
-    return kept
+        numbered = _numbered(docs.withColumnRenamed("row", "__row"))
+        groups = _number_groups(numbered.select(F.col("doc_id").cast("long").alias("id"), "text", "row"), threshold, words)
+        others = groups.where("row <> first_row").select("row")
+        return numbered.join(others, "row", "left_anti").drop("row").select(*["__row" if name == "row" else name for name in docs.columns]).toDF(*docs.columns)
+    groups = join_similar_texts(docs, threshold, words)
+    others = groups.where("doc_id <> class_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def _repeats(rows: DataFrame) -> bool:
