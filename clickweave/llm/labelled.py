@@ -12,8 +12,8 @@ from pyspark.sql.types import StructField, StructType
 
 from clickweave.llm.batches import text_slices
 
-# Texts above this length are scored like all others, but not learned from, so that a sample's size is bounded.
-LONGEST_EXAMPLE = 40_000
+# Characters of text to learn from for each label. Where texts are long, fewer of them reach it.
+SAMPLE_CHARACTERS = 10_000_000
 
 
 def fold(id_column: str = "doc_id", folds: int = 5):
@@ -21,10 +21,12 @@ def fold(id_column: str = "doc_id", folds: int = 5):
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds
 
 
-def sample_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> tuple[list[str], np.ndarray]:
+def sample_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int, characters: int = SAMPLE_CHARACTERS) -> tuple[list[str], np.ndarray]:
     """Texts and labels to learn from: of each value of ``label``, at most
     ``per_label`` rows of ``labels`` (``doc_id`` and the label) outside fold 0,
-    the same ones each time. They are few enough for the driver."""
+    in an order given by their ids, until their texts have ``characters``
+    characters. Texts are taken whole, so the last one may go beyond that. The
+    sample is small enough for the driver."""
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         labels.select("doc_id", F.col(label).alias("label"))
@@ -32,14 +34,9 @@ def sample_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int)
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= per_label)
     )
-    rows = (
-        docs.select("doc_id", "text")
-        .where(F.col("text").isNotNull() & (F.length("text") <= LONGEST_EXAMPLE))
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "text", "label")
-        .toArrow()
-        .sort_by("doc_id")
-    )
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
+    before = F.sum(F.length("text")).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.length("text")
+    rows = texts.withColumn("before", before).where(F.col("before") < characters).select("doc_id", "text", "label").toArrow().sort_by("doc_id")
     return rows.column("text").to_pylist(), np.array(rows.column("label").to_pylist())
 
 

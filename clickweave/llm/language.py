@@ -8,7 +8,6 @@ language probabilities. A text's probabilities are the means of its windows'.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +27,6 @@ EXAMPLES_PER_LANGUAGE = 400
 WINDOWS_PER_EXAMPLE = 6
 ROUNDS, TOGETHER = 6, 64
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -119,7 +117,7 @@ def name_languages(model: LanguageModel, texts: list[str | None]) -> tuple[list[
     text that is null or has no letter."""
     windows, counts = cut_windows(texts)
     chances = np.concatenate([_answers(model, windows[at : at + 256])[0] for at in range(0, len(windows), 256)] or [np.zeros((0, len(model.languages)))])
-    known = np.array([bool(text and LETTER.search(text)) for text in texts], dtype=bool)
+    known = np.array([bool(text) and any(map(str.isalpha, text)) for text in texts], dtype=bool)
     names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
     if known.any():
         sums = np.add.reduceat(chances, (np.cumsum(counts) - counts)[counts > 0], axis=0) / counts[counts > 0, None]
