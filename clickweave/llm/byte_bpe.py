@@ -34,7 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # so each is split on its own, and only once however often it occurs.
 WORD = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
-CACHED_WORDS = 600_000
+# Bytes of words and ids to keep, about, and what one word takes beside its characters and ids.
+CACHED_BYTES, ENTRY_BYTES = 150_000_000, 200
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -159,17 +160,20 @@ class Encoder:
         self.replay = MergeReplay(ranks)
         self.split = regex.compile(pattern.replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").replace(r"\S", f"[^{SPACE}]"))
         self.words: dict[str, bytes] = {}
+        self.held = 0
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as 32-bit integers in a row."""
         found = [WORD.findall(text) if text else [] for text in texts]
-        if len(self.words) > CACHED_WORDS:
+        if self.held > CACHED_BYTES:
             self.words.clear()
+            self.held = 0
         new = list(set().union(*found) - self.words.keys())
         pieces = [self.split.findall(word) for word in new]
         ids, counts = self.replay.encode([piece.encode() for parts in pieces for piece in parts])
         ends = np.cumsum(counts)[np.cumsum([len(parts) for parts in pieces]) - 1] * 4 if new else []
         flat, ends = ids.astype(np.int32).tobytes(), list(ends)
+        self.held += ENTRY_BYTES * len(new) + 4 * sum(map(len, new)) + len(flat)
         self.words.update((word, flat[start:end]) for word, start, end in zip(new, [0, *ends], ends))
         look_up = self.words.__getitem__
         return [b"".join(map(look_up, words)) for words in found]

@@ -1,17 +1,20 @@
 """Near-duplicate vectors: an epsilon grid order join.
 
 Vectors of length 1 with a cosine of ``t`` or more lie within
-``epsilon = sqrt(2 - 2 t)`` of each other. They are sorted by label and by the
-cells of a grid with that spacing on their leading principal directions, then
-cut into blocks. Two blocks of a label meet only if their cells could hold
-close vectors. In a task, both sequences are halved again and again, and any
-two intervals that are provably too far apart are skipped; what remains is
-compared exactly. Tasks return links per vector, never the pairs.
+``epsilon = sqrt(2 - 2 t)`` of each other. Equal vectors of a label are merged
+into one with a count. The different ones are sorted by label and by the cells
+of a grid with that spacing on their leading principal directions, then cut
+into blocks. Two blocks of a label meet only if their ranges on these
+directions come within ``epsilon``. In a task, both sequences are halved again
+and again, and any two intervals that are provably too far apart are skipped;
+what remains is compared exactly. Tasks return links per vector, never the
+pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.llm.jaccard_join import smallest_linked
-from clickweave.llm.vectors import matrix_of, valid_rows
+from clickweave.llm.vectors import matrix_of, valid_rows, valid_rows_by_size
 from clickweave.operators.graphs import connected_components
 from clickweave.session import checkpoint_root
 
@@ -29,56 +32,76 @@ BLOCK_ROWS = 2048
 COMPARED_ROWS = 256
 
 
-def principal_directions(vectors: DataFrame) -> tuple[int, np.ndarray]:
-    """The vectors' size and the directions in which they spread most, from a
-    bounded sample. The directions only steer the order of comparison."""
+@dataclass
+class Directions:
+    """Orthonormal directions to sort vectors along: fitted ones for the most
+    common size, the leading coordinates for other sizes."""
+
+    size: int
+    fitted: np.ndarray
+
+    def of(self, size: int) -> np.ndarray:
+        return self.fitted if size == self.size else np.eye(size, DIRECTIONS)
+
+
+def principal_directions(vectors: DataFrame) -> Directions:
+    """The directions in which vectors spread most, from a bounded sample. They
+    only steer the order of comparison."""
     sized = vectors.where("size(vector) > 0").groupBy(F.size("vector").alias("size")).count()
-    size = sized.orderBy(F.desc("count"), "size").select("size").first()
-    if size is None:
-        return 0, np.zeros((0, DIRECTIONS))
-    sample = vectors.where(F.size("vector") == size[0]).orderBy(F.xxhash64("id"), "id").select("vector").limit(SAMPLE_ROWS).toArrow()
-    matrix = np.concatenate([valid_rows(batch, 0, size[0])[1] for batch in sample.to_batches()] + [np.eye(size[0])[:DIRECTIONS]])
+    row = sized.orderBy(F.desc("count"), "size").select("size").first()
+    size = row[0] if row else 1
+    sample = vectors.where(F.size("vector") == size).orderBy(F.xxhash64("id"), "id").select("vector").limit(SAMPLE_ROWS).toArrow()
+    matrix = np.concatenate([valid_rows(batch, 0, size)[1] for batch in sample.to_batches()] + [np.eye(size)[:DIRECTIONS]])
     matrix = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
-    return size[0], np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)[2][:DIRECTIONS].T
+    found = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)[2][:DIRECTIONS].T
+    return Directions(size, np.pad(found, ((0, 0), (0, DIRECTIONS - found.shape[1]))))
+
 
+def _placing(directions: Directions) -> Callable:
+    """Vectors brought to length 1, with their places along the directions."""
 
-def _placing(size: int, directions: np.ndarray, epsilon: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, matrix = valid_rows(batch, 2, size)
-            lengths = np.linalg.norm(matrix, axis=1)
-            rows, matrix = rows[lengths > 0], matrix[lengths > 0] / lengths[lengths > 0, None]
-            cells = np.floor(matrix @ directions / epsilon).astype(np.int32)
-            some = batch.take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays(
-                [some.column(0), some.column(1), pa.array(list(cells), pa.list_(pa.int32())), pa.array([row.tobytes() for row in matrix], pa.binary())],
-                names=["id", "label", "cell", "vector"],
-            )
+            at = batch.schema.get_field_index("vector")
+            for size, rows, matrix in valid_rows_by_size(batch, at):
+                matrix = matrix / np.maximum(np.abs(matrix).max(axis=1, keepdims=True), 5e-324)  # squares neither overflow nor vanish
+                lengths = np.linalg.norm(matrix, axis=1)
+                rows, matrix = rows[lengths > 0], matrix[lengths > 0] / lengths[lengths > 0, None]
+                places = pa.array(list(matrix @ directions.of(size)), pa.list_(pa.float64()))
+                columns = batch.take(pa.array(rows)).columns[:at]
+                vectors = pa.array([row.tobytes() for row in matrix], pa.binary())
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(rows), size, np.int32)), places, vectors], names=[*batch.schema.names[:at], "size", "place", "vector"])
 
     return run
 
 
+BLOCK = pa.schema(
+    [("label", pa.int64()), ("size", pa.int32()), ("low", pa.list_(pa.float64())), ("high", pa.list_(pa.float64()))]
+    + [(name, pa.binary()) for name in ("numbers", "copies", "vectors")]
+)
+
+
 def _cutting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted vectors as blocks of one label each."""
+    """Sorted vectors as blocks of one label and size each."""
     rest: pa.Table | None = None
 
     def block(rows: pa.Table) -> pa.RecordBatch:
-        cells = np.array(rows.column("cell").to_pylist())
+        places = np.array(rows.column("place").to_pylist())
         return pa.RecordBatch.from_pydict(
             {
-                "label": [rows.column("label")[0].as_py()], "low": [cells.min(axis=0)], "high": [cells.max(axis=0)],
-                "ids": [rows.column("id").to_numpy().astype(np.int64).tobytes()], "vectors": [b"".join(rows.column("vector").to_pylist())],
+                "label": [rows.column("label")[0].as_py()], "size": [rows.column("size")[0].as_py()],
+                "low": [places.min(axis=0)], "high": [places.max(axis=0)],
+                "numbers": [rows.column("number").to_numpy().tobytes()], "copies": [rows.column("copies").to_numpy().tobytes()],
+                "vectors": [b"".join(rows.column("vector").to_pylist())],
             },
-            schema=pa.schema([("label", pa.int64()), ("low", pa.list_(pa.int32())), ("high", pa.list_(pa.int32())), ("ids", pa.binary()), ("vectors", pa.binary())]),
+            schema=BLOCK,
         )
 
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = table if rest is None else pa.concat_tables([rest, table])
-        labels, ids = table.column("label").to_numpy(), table.column("id").to_numpy()
-        new = np.append(True, (ids[1:] != ids[:-1]) | (labels[1:] != labels[:-1]))
-        table, labels = table.filter(pa.array(new)), labels[new]
-        starts = np.flatnonzero(np.append(True, labels[1:] != labels[:-1])) if len(labels) else np.zeros(0, int)
+        labels, sizes = table.column("label").to_numpy(), table.column("size").to_numpy()
+        starts = np.flatnonzero(np.append(True, (labels[1:] != labels[:-1]) | (sizes[1:] != sizes[:-1]))) if len(labels) else np.zeros(0, int)
         cuts = [at for start, end in zip(starts, np.append(starts[1:], len(labels))) for at in range(start, end, BLOCK_ROWS)]
         for start, end in zip(cuts, cuts[1:]):
             yield block(table.slice(start, end - start))
@@ -87,6 +110,30 @@ def _cutting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block(rest)
 
 
+def near_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
+    """Pairs ``block <= other`` of blocks of a label and size whose ranges come
+    within ``epsilon``. They meet by the grid cells that they cover on the first
+    two directions, at the first cell that both cover."""
+    reach = epsilon + 1e-9
+
+    def by_cell(margin: float) -> DataFrame:
+        """Each block once for every cell that it covers with that margin."""
+        first = [F.floor((F.col("low")[k] - margin) / reach) for k in (0, 1)]
+        last = [F.floor((F.col("high")[k] + margin) / reach) for k in (0, 1)]
+        spread = blocks.select("label", "size", "block", "low", "high", first[0].alias("x0"), first[1].alias("y0"), last[1].alias("y1"), F.explode(F.sequence(first[0], last[0])).alias("x"))
+        return spread.withColumn("y", F.explode(F.sequence("y0", "y1"))).drop("y1")
+
+    ours = by_cell(0.0)
+    theirs = by_cell(reach).withColumnsRenamed({"block": "other", "low": "other_low", "high": "other_high", "x0": "other_x0", "y0": "other_y0"})
+    gaps = [F.greatest(F.lit(0.0), F.col("low")[k] - F.col("other_high")[k], F.col("other_low")[k] - F.col("high")[k]) for k in range(DIRECTIONS)]
+    return (
+        ours.join(theirs, ["label", "size", "x", "y"])
+        .where((F.col("block") <= F.col("other")) & (F.col("x") == F.greatest("x0", "other_x0")) & (F.col("y") == F.greatest("y0", "other_y0")))
+        .where(sum(gap * gap for gap in gaps) <= reach * reach)
+        .select("block", "other")
+    )
+
+
 def close_pairs(left: np.ndarray, right: np.ndarray, directions: np.ndarray, threshold: float, same: bool) -> tuple[np.ndarray, np.ndarray]:
     """Positions of pairs of unit vectors with a cosine of ``threshold`` or
     more; each pair once if both sides are the same."""
@@ -116,21 +163,25 @@ def close_pairs(left: np.ndarray, right: np.ndarray, directions: np.ndarray, thr
     return np.concatenate([one for one, _ in found]), np.concatenate([two for _, two in found])
 
 
-def _joining(size: int, directions: np.ndarray, threshold: float) -> Callable:
+def _joining(directions: Directions, threshold: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                same = row["block"] == row["other"]
-                ids = np.frombuffer(row["ids"], dtype=np.int64)
+                same, size = row["block"] == row["other"], row["size"]
                 left = matrix_of(row["vectors"], size)
                 right = left if same else matrix_of(row["other_vectors"], size)
-                first, second = close_pairs(left, right, directions, threshold, same)
+                numbers, copies = (np.frombuffer(row[name], dtype=np.int64) for name in ("numbers", "copies"))
+                first, second = close_pairs(left, right, directions.of(size), threshold, same)
                 if not same:
-                    ids, second = np.concatenate([ids, np.frombuffer(row["other_ids"], dtype=np.int64)]), second + len(left)
-                links = np.bincount(first, minlength=len(ids)) + np.bincount(second, minlength=len(ids))
+                    numbers = np.concatenate([numbers, np.frombuffer(row["other_numbers"], dtype=np.int64)])
+                    copies = np.concatenate([copies, np.frombuffer(row["other_copies"], dtype=np.int64)])
+                    second = second + len(left)
+                links = np.zeros(len(numbers), dtype=np.int64)
+                np.add.at(links, first, copies[second])
+                np.add.at(links, second, copies[first])
                 has = links > 0
-                root = ids[smallest_linked(len(ids), first, second)]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[has]), pa.array(links[has].astype(np.int64)), pa.array(root[has])], names=["id", "links", "root"])
+                root = numbers[smallest_linked(len(numbers), first, second)]
+                yield pa.RecordBatch.from_arrays([pa.array(numbers[has]), pa.array(links[has]), pa.array(root[has])], names=["number", "links", "root"])
 
     return run
 
@@ -138,57 +189,68 @@ def _joining(size: int, directions: np.ndarray, threshold: float) -> Callable:
 def join_close_vectors(
     vectors: DataFrame, threshold: float = 0.93, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label"
 ) -> DataFrame:
-    """Vectors of equal label linked by a cosine of ``threshold`` or more.
+    """Vectors of equal label and size linked by a cosine of ``threshold`` or
+    more.
 
     Returns the id column, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest id reachable by links, its own included) and
     ``kept`` (whether that is its own id) for every row. Vectors that are null,
-    zero, of another size than most, or that hold null or non-finite numbers
-    link with nothing, nor do rows without a label. Ids and labels are whole
-    numbers; rows that repeat an id count as one vector. Other columns are left
-    out.
+    zero, or that hold null or non-finite numbers link with nothing, nor do
+    rows without a label or an id. Ids and labels are whole numbers; rows that
+    repeat an id are vectors of their own. Other columns are left out.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
-    rows = vectors.select(
+    epsilon = max(float(np.sqrt(max(0.0, 2 - 2 * threshold))), 1e-6)
+    plain = vectors.select(
         F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("long").alias("label"), F.col(vector_column).alias("vector")
     )
-    usable = rows.where("id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL")
-    size, directions = principal_directions(usable)
-    cells = [F.col("cell")[k] for k in range(DIRECTIONS)]
-    order = ["label", *cells[: directions.shape[1]], "id"]
+    usable = F.expr("id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL")
+    # Two hashes of 64 bits stand for a label and a vector.
+    content = ["label", F.size("vector"), "vector"]
+    keys = [F.when(usable, F.xxhash64(*content)).alias("key1"), F.when(usable, F.xxhash64(F.lit(1), *content)).alias("key2")]
+    directions = principal_directions(plain.where(usable))
+    different = (
+        plain.where(usable)
+        .groupBy(*keys)
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector"))
+        .mapInArrow(_placing(directions), "key1 long, key2 long, first_id long, copies long, label long, size int, place array<double>, vector binary")
+        .withColumn("number", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    order = ["label", "size", *[F.floor(F.col("place")[k] / epsilon) for k in range(DIRECTIONS)], "number"]
     blocks = (
-        usable.mapInArrow(_placing(size, directions, float(np.sqrt(2 - 2 * threshold))), "id long, label long, cell array<int>, vector binary")
+        different.select("number", "copies", "label", "size", "place", "vector")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(_cutting, "label long, low array<int>, high array<int>, ids binary, vectors binary")
+        .mapInArrow(_cutting, "label long, size int, low array<double>, high array<double>, numbers binary, copies binary, vectors binary")
         .withColumn("block", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    sides = blocks.select("label", "block", "low", "high")
-    others = sides.select("label", F.col("block").alias("other"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
-    near = F.col("block") <= F.col("other")
-    for k in range(directions.shape[1]):
-        near &= (F.col("low")[k] <= F.col("other_high")[k] + 1) & (F.col("other_low")[k] <= F.col("high")[k] + 1)
+    contents = blocks.select("block", "size", "numbers", "copies", "vectors")
+    others = blocks.select(F.col("block").alias("other"), *[F.col(name).alias(f"other_{name}") for name in ("numbers", "copies", "vectors")])
     links = (
-        sides.join(others, "label")
-        .where(near)
-        .select("block", "other")
-        .join(blocks.select("block", "ids", "vectors"), "block")
-        .join(blocks.select(F.col("block").alias("other"), F.col("ids").alias("other_ids"), F.col("vectors").alias("other_vectors")), "other")
-        .mapInArrow(_joining(size, directions, threshold), "id long, links long, root long")
+        near_blocks(blocks, epsilon)
+        .join(contents, "block")
+        .join(others, "other")
+        .mapInArrow(_joining(directions, threshold), "number long, links long, root long")
         .checkpoint(eager=True)
     )
-    components = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    counts = links.groupBy("id").agg(F.sum("links").alias("links"))
+    counts = links.groupBy("number").agg(F.sum("links").alias("links"))
+    groups = connected_components(links.select(F.col("number").alias("a"), F.col("root").alias("b"))).withColumnRenamed("vertex", "number")
+    members = different.select("number", "key1", "key2", "first_id", "copies").join(groups, "number", "left").join(counts, "number", "left")
+    smallest = members.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("smallest"))
+    found = members.join(smallest, "component", "left").select(
+        "key1", "key2", F.coalesce("smallest", "first_id").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    )
+    component = F.coalesce("component_id", "id")
     return (
-        rows.select("id")
-        .join(counts, "id", "left")
-        .join(components.withColumnRenamed("vertex", "id"), "id", "left")
+        plain.select("id", *keys)
+        .join(found, ["key1", "key2"], "left")
         .select(
             F.col("id").alias(id_column),
-            F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-            F.coalesce("component", "id").alias("component_id"),
-            (F.coalesce("component", "id") == F.col("id")).alias("kept"),
+            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+            component.alias("component_id"),
+            (component == F.col("id")).alias("kept"),
         )
     )

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from clickweave.llm.batches import text_slices
-from clickweave.llm.byte_bpe import CACHED_WORDS, SPACE
+from clickweave.llm.byte_bpe import CACHED_BYTES, ENTRY_BYTES, SPACE
 
 WORD = re.compile(f"[^{SPACE}]+")
 
@@ -107,6 +107,7 @@ class TokenCounter:
         self.special = re.compile("|".join(map(re.escape, vocabulary.special_tokens)) or "(?!)")
         self.words: dict[str, int] = {}
         self.pieces: dict[str, int] = {}
+        self.held = 0
 
     def count_piece(self, piece: str) -> int:
         symbols = [self.symbols[b] for b in piece.encode()]
@@ -121,6 +122,7 @@ class TokenCounter:
         for piece in self.split.findall(word):
             if piece not in self.pieces:
                 self.pieces[piece] = self.count_piece(piece)
+                self.held += ENTRY_BYTES + 4 * len(piece)
             total += self.pieces[piece]
         return total
 
@@ -128,11 +130,13 @@ class TokenCounter:
         """Tokens of each text; a null or empty text has none."""
         special = [len(self.special.findall(text)) if text and "<|" in text else 0 for text in texts]
         found = [WORD.findall(self.special.sub(" ", text) if some else text) if text else [] for text, some in zip(texts, special)]
-        for cache in (self.words, self.pieces):
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
+        if self.held > CACHED_BYTES:
+            self.words.clear()
+            self.pieces.clear()
+            self.held = 0
         for word in set().union(*found) - self.words.keys():
             self.words[word] = self.count_word(word)
+            self.held += ENTRY_BYTES + 4 * len(word)
         look_up = self.words.__getitem__
         return [some + sum(map(look_up, words)) for some, words in zip(special, found)]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,5 +22,12 @@ def valid_rows(batch: pa.RecordBatch, column: int, size: int) -> tuple[np.ndarra
     return rows[finite], matrix[finite]
 
 
+def valid_rows_by_size(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each size that the vectors of a batch have, with ``valid_rows`` of it."""
+    for size in sorted(pc.unique(pc.list_value_length(batch.column(column)).drop_null()).to_pylist()):
+        if size:
+            yield size, *valid_rows(batch, column, size)
+
+
 def matrix_of(data: bytes, size: int) -> np.ndarray:
     return np.frombuffer(data, dtype=np.float64).reshape(-1, size)
