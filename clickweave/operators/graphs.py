@@ -85,12 +85,18 @@ def page_rank(
     return result
 
 
+def _smallest_lower(edges: DataFrame) -> DataFrame:
+    """Each vertex with the smallest of its ``lower`` ones, ready to be joined
+    with ``edges``. The hint keeps the grouping out of the join's own stage:
+    only then can Spark split a vertex with very many neighbours there."""
+    return edges.groupBy("vertex").agg(F.min("lower").alias("smallest")).hint("rebalance")
+
+
 def _to_smallest_neighbour(edges: DataFrame) -> DataFrame:
     """Point each vertex's larger neighbours at the smallest vertex it knows."""
     both = edges.union(edges.select(F.col("lower").alias("vertex"), F.col("vertex").alias("lower")))
-    smallest = both.groupBy("vertex").agg(F.min("lower").alias("smallest"))
     return (
-        both.join(smallest, "vertex")
+        both.join(_smallest_lower(both), "vertex")
         .where(F.col("lower") > F.col("vertex"))
         .select(F.col("lower").alias("vertex"), F.least("vertex", "smallest").alias("lower"))
         .distinct()
@@ -99,7 +105,7 @@ def _to_smallest_neighbour(edges: DataFrame) -> DataFrame:
 
 def _to_smallest_lower(edges: DataFrame) -> DataFrame:
     """Point each vertex and its lower neighbours at the smallest of these."""
-    smallest = edges.groupBy("vertex").agg(F.min("lower").alias("smallest"))
+    smallest = _smallest_lower(edges)
     others = edges.join(smallest, "vertex").where(F.col("lower") > F.col("smallest"))
     return others.select(F.col("lower").alias("vertex"), F.col("smallest").alias("lower")).union(smallest).distinct()
 

@@ -41,12 +41,11 @@ def duplicate_action_report(actions: DataFrame) -> DataFrame:
     """One row: all rows, distinct rows, distinct actions, and the two kinds
     of repeats.
 
-    The log is shuffled once, by the action identity: that partitioning
-    serves both the grouping by all columns (distinct rows) and the grouping by
-    identity (distinct actions), so Spark plans no second exchange.
+    Copies of a row merge where they are read, before the first shuffle, and
+    the deliveries of an action before the second: an action repeated very
+    often reaches no task as more than one row from each other task.
     """
-    by_identity = actions.repartition(*ACTION_IDENTITY)
-    per_row = by_identity.groupBy(*ACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = actions.groupBy(*ACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     per_action = per_row.groupBy(*ACTION_IDENTITY).agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows")
     )

@@ -9,10 +9,11 @@ database folder:
   the action's time and the merge that brought it. Copies of an action share
   its time, so the search for them reads only the dates in the merged rows.
 * ``session_summary`` - one row per session (first and last valid time,
-  distinct pages, distinct actions), partitioned into ``buckets`` by a hash
-  of the session id. Each bucket records the last merge applied to it.
+  distinct pages, distinct actions), partitioned into buckets by a hash of the
+  session id. Each bucket records the last merge applied to it.
 * ``merges`` - the ledger: each merge's number and day, once when it starts and
-  once when it is done.
+  once when it is done, and the number of buckets. The first merge chooses that
+  number by the sessions of the log it is given, and later ones keep it.
 
 Merge n writes its new actions as partitions n; per session, these and the
 pages not seen before give a delta that is added to the stored rows of the
@@ -43,7 +44,11 @@ from clickweave.schema import ACTION_IDENTITY
 from clickweave.session import checkpoint_root
 from clickweave.sinks.warehouse import database_for, overwrite_partitions, read_or_empty
 
-DEFAULT_BUCKETS = 64
+# Sessions in a bucket of a new summary, about: some tens of megabytes. Later growth makes buckets larger, not more.
+BUCKET_SESSIONS = 500_000
+LEAST_BUCKETS = 16
+# The number of buckets in tables whose ledger doesn't state it.
+UNSTATED_BUCKETS = 64
 
 ACTIONS_SCHEMA = StructType(
     [
@@ -70,7 +75,7 @@ SUMMARY_SCHEMA = StructType(
     ]
 )
 
-LEDGER = "merge_no int, day string, done boolean, inserted bigint, updated bigint, total bigint"
+LEDGER = "merge_no int, day string, done boolean, inserted bigint, updated bigint, total bigint, buckets int"
 NO_TIME = "none"
 
 
@@ -99,7 +104,17 @@ def _ledger(spark: SparkSession, database: str) -> dict[str, tuple[int, bool]]:
     return {day: (no, done) for day, no, done in rows.groupBy("day").agg(F.max("merge_no"), F.bool_or("done")).collect()}
 
 
-def _record(spark: SparkSession, database: str, merge_no: int, day: str, done: bool) -> None:
+def _bucket_count(spark: SparkSession, actions: DataFrame, database: str, asked: int | None) -> int:
+    """The summary's number of buckets; for a new one, the number asked for or
+    one that suits the log."""
+    merges, known = _read(spark, f"{database}/merges", StructType.fromDDL(LEDGER)).agg(F.count("*"), F.max("buckets")).first()
+    if known or asked or merges:
+        return known or asked or UNSTATED_BUCKETS
+    sessions = actions.agg(F.approx_count_distinct("session_id")).first()[0]
+    return max(LEAST_BUCKETS, sessions // BUCKET_SESSIONS + 1)
+
+
+def _record(spark: SparkSession, database: str, merge_no: int, day: str, done: bool, buckets: int | None = None) -> None:
     """Note that a merge has started or is done. What a finished merge did is
     counted from the summary's own marks, so a merge that was stopped and
     finished later gives the same counts."""
@@ -108,23 +123,24 @@ def _record(spark: SparkSession, database: str, merge_no: int, day: str, done: b
         inserted, total = F.col("inserted_in") == merge_no, F.col("inserted_in").isNotNull()
         updated = (F.col("changed_in") == merge_no) & (F.col("inserted_in") < merge_no)
         counts = tuple(_read(spark, f"{database}/session_summary", SUMMARY_SCHEMA).agg(*map(F.count_if, (inserted, updated, total))).first())
-    spark.createDataFrame([(merge_no, day, done, *counts)], LEDGER).coalesce(1).write.mode("append").parquet(f"{database}/merges")
+    spark.createDataFrame([(merge_no, day, done, *counts, buckets)], LEDGER).coalesce(1).write.mode("append").parquet(f"{database}/merges")
 
 
-def merge_day(spark: SparkSession, actions: DataFrame, database: str, day: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_day(spark: SparkSession, actions: DataFrame, database: str, day: str, buckets: int | None = None) -> None:
     """Merge the log rows of one ``action_date`` into the session tables,
     after any merge that was stopped. A merged day is left as it is."""
     checkpoint_root(spark)
+    buckets = _bucket_count(spark, actions, database, buckets)
     ledger = _ledger(spark, database)
     for other, (merge_no, done) in ledger.items():
         if not done:
             _apply(spark, actions, database, other, merge_no, buckets)
-            _record(spark, database, merge_no, other, True)
+            _record(spark, database, merge_no, other, True, buckets)
     if day not in ledger:
         merge_no = max((no for no, _ in ledger.values()), default=0) + 1
-        _record(spark, database, merge_no, day, False)
+        _record(spark, database, merge_no, day, False, buckets)
         _apply(spark, actions, database, day, merge_no, buckets)
-        _record(spark, database, merge_no, day, True)
+        _record(spark, database, merge_no, day, True, buckets)
 
 
 def seen_copies(seen: DataFrame, rows: DataFrame) -> DataFrame:
@@ -199,7 +215,7 @@ def _apply(spark: SparkSession, actions: DataFrame, database: str, day: str, mer
     overwrite_partitions(_materialize(merged), summary_loc, "bucket")
 
 
-def merge_log_by_day(spark: SparkSession, actions: DataFrame, database: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def merge_log_by_day(spark: SparkSession, actions: DataFrame, database: str, buckets: int | None = None) -> DataFrame:
     """Merge every log day not merged yet, in ascending order, and return the
     summary of the sessions that have a valid time.
 

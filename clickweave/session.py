@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import SparkSession
 
@@ -64,8 +65,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """The session's table warehouse, ``spark.sql.warehouse.dir``."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """The session's table warehouse, ``spark.sql.warehouse.dir``.
+
+    Left unset, Spark names a folder under the working directory, of which each
+    machine has its own. Tables then go below ``spark.checkpoint.dir``, which
+    all machines share; only a local session may do without both.
+    """
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if root.removeprefix("file:").replace("//", "/") != os.path.join(os.getcwd(), "spark-warehouse"):
+        return root
+    if spark.sparkContext.master.startswith("local") and not spark.sparkContext.getConf().get("spark.checkpoint.dir", spark.conf.get("spark.checkpoint.dir", None)):
+        return root
+    return f"{checkpoint_root(spark)}/warehouse"
 
 
 def dataset_tag(data_dir: str) -> str:

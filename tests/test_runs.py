@@ -70,6 +70,17 @@ def test_a_day_that_lands_late_is_merged(spark):
     assert len(whole) == 3
 
 
+def test_a_new_summary_gets_buckets_by_its_sessions(spark, monkeypatch):
+    monkeypatch.setattr(session_merge, "BUCKET_SESSIONS", 2)
+    rows = [(f"2026-03-0{d}", 1, f"s{s}", d, f"2026-03-0{d} 10:00:00", "click", 1) for d in (2, 3) for s in range(100)]
+    actions, database = actions_frame(spark, rows), place()
+    session_merge.merge_day(spark, actions, database, "2026-03-02")
+    monkeypatch.setattr(session_merge, "BUCKET_SESSIONS", 1000)  # later merges keep the number
+    assert session_merge.merge_log_by_day(spark, actions, database).count() == 100
+    assert {row[0] for row in spark.read.parquet(f"{database}/merges").select("buckets").collect()} <= set(range(45, 57))
+    assert session_merge.merged_through_by_bucket(spark, database).count() > session_merge.LEAST_BUCKETS
+
+
 def test_a_stopped_merge_is_finished_first(spark):
     rows = [(f"2026-03-0{d}", 1, s, d, f"2026-03-0{d} 10:00:00", "click", 1) for d in (2, 3, 4) for s in "abc"]
     actions, stopped = actions_frame(spark, rows), place()
