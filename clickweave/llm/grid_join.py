@@ -239,7 +239,8 @@ def join_close_vectors(
     counts = links.groupBy("number").agg(F.sum("links").alias("links"))
     groups = connected_components(links.select(F.col("number").alias("a"), F.col("root").alias("b"))).withColumnRenamed("vertex", "number")
     members = different.select("number", "key1", "key2", "first_id", "copies").join(groups, "number", "left").join(counts, "number", "left")
-    smallest = members.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("smallest"))
+    # The hint keeps the grouping out of the join's stage, so that Spark can split a very large component there.
+    smallest = members.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("smallest")).hint("rebalance")
     found = members.join(smallest, "component", "left").select(
         "key1", "key2", F.coalesce("smallest", "first_id").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )

@@ -29,6 +29,8 @@ PREFIXES = (3, 4, 5, 6)
 EXAMPLES_PER_LABEL = 1000
 # The share of toxic documents among those with a word or beginning that marks toxicity.
 PURITY = 0.95
+# Documents are independent of each other where neighbouring words are not: each counts as much as two words.
+DOCUMENT_WEIGHT = 2.0
 # Words, about, that one step of learning works on at once; all are used in each step.
 TOGETHER = 300_000
 STEPS = 30
@@ -98,23 +100,29 @@ def _first_words(counts: np.ndarray) -> np.ndarray:
     return first
 
 
+def _link(kind: np.ndarray, unit: np.ndarray, bad: np.ndarray, share: float) -> np.ndarray:
+    """How much more often than by ``share`` each kind of word is in toxic
+    documents, as a gain in log likelihood, if it counts once for each unit."""
+    pairs, at = np.unique(kind * (int(unit.max()) + 1) + unit, return_index=True)
+    seen, hits = np.bincount(kind[at]), np.bincount(kind[at], bad[at])
+    rate = np.clip(hits / seen, 1e-9, 1 - 1e-9)
+    gain = hits * np.log(rate / share) + (seen - hits) * np.log((1 - rate) / (1 - share))
+    return np.where(rate >= PURITY, gain, 0)
+
+
 def label_words(found: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Label the words of labelled documents by association; also return the
     hashes of the spellings and beginnings that show toxicity."""
     doc = np.repeat(np.arange(len(toxic)), counts)
     bad = toxic[doc] == 1
-    share = bad.mean()
-    # A word counts once for each word that it follows: copies of a passage add no evidence.
+    # The weaker of two links counts. In one, a word counts once for each word that it follows, so that copies of a
+    # passage add no evidence; in the other, once for each document, so that one document's habits add none.
     previous = np.append(np.uint64(0), found[:-1, 0])
     _, follows = np.unique(previous, return_inverse=True)
     strength = np.zeros(found.shape)
     for column in range(found.shape[1]):
         _, kind = np.unique(found[:, column], return_inverse=True)
-        pairs, at = np.unique(kind * (int(follows.max()) + 1) + follows, return_index=True)
-        seen, hits = np.bincount(kind[at]), np.bincount(kind[at], bad[at])
-        rate = np.clip(hits / seen, 1e-9, 1 - 1e-9)
-        gain = hits * np.log(rate / share) + (seen - hits) * np.log((1 - rate) / (1 - share))
-        strength[:, column] = np.where(rate >= PURITY, gain, 0)[kind]
+        strength[:, column] = np.minimum(_link(kind, follows, bad, bad.mean()), DOCUMENT_WEIGHT * _link(kind, doc, bad, toxic.mean()))[kind]
     strength[~bad] = 0
     # A link counts if chance gives less than one such among all spellings.
     chance = np.log(max(found.shape[0], 2))
