@@ -57,6 +57,20 @@ def test_token_counts_match_the_tokenizers_library(spark):
         assert got[at] == (len((text or "").encode()), len(library.encode(text or "", add_special_tokens=False).ids))
 
 
+def test_kept_words_stay_under_their_bound(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "CACHED_BYTES", 100_000)
+    monkeypatch.setattr(token_counts, "CACHED_BYTES", 100_000)
+    encoder = byte_bpe.Encoder(byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
+    counter = token_counts.TokenCounter(token_counts.read_vocabulary(tokenizer_file("word_bpe_49k.json")))
+    chooser = random.Random(2)
+    for _ in range(30):  # lines without spaces, each a word of its own
+        lines = ["".join(chooser.choice("山川空海森") for _ in range(200)) for _ in range(20)]
+        encoder.encode(lines)
+        counter.count(lines)
+        assert sum(map(len, encoder.words.values())) < encoder.held < 200_000
+        assert 4 * sum(map(len, [*counter.words, *counter.pieces])) < counter.held < 200_000
+
+
 def test_packing_keeps_every_token_once(spark):
     lengths = [(1, 10_000), (2, 0), (3, None), (4, 700), (4, 700), (5, 512), (None, 30), (6, 4096)] + [(i, i % 900) for i in range(10, 400)]
     bins = packing.pack_documents(spark.createDataFrame(lengths, "doc_id long, n_tokens long")).collect()
