@@ -102,11 +102,14 @@ def user_tasks(users: DataFrame, tasks: DataFrame) -> DataFrame:
     return matched.select("user_id", "task_id", "min_date", "max_date")
 
 
+def in_dates(day: Column, first: Column, last: Column) -> Column:
+    """Whether optional, inclusive bounds hold a log day."""
+    return (first.isNull() | (day >= first)) & (last.isNull() | (day <= last))
+
+
 def in_task_dates(day: Column) -> Column:
     """The task's optional, inclusive bounds on the log day."""
-    return (F.col("min_date").isNull() | (day >= F.col("min_date"))) & (
-        F.col("max_date").isNull() | (day <= F.col("max_date"))
-    )
+    return in_dates(day, F.col("min_date"), F.col("max_date"))
 
 
 def fan_out(rows: DataFrame, matches: DataFrame) -> DataFrame:

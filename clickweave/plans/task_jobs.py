@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from clickweave import sources
 from clickweave.functions.actions import is_action
 from clickweave.operators import categories, cohort, sampling, sessions
+from clickweave.plans.task_sessions import task_session_summary
 from clickweave.plans.tasks import TaskParams, collect_valid_tasks, load_task, task_frame, task_params
 from clickweave.session import dataset_tag, warehouse_root
 from clickweave.sinks.runs import read_run, write_run
@@ -52,31 +53,6 @@ def _batches(params: list[TaskParams], size: int) -> list[list[TaskParams]]:
     return [params[i : i + size] for i in range(0, len(params), size)]
 
 
-def task_session_summary(actions: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per task and session of its cohort: first and last valid time and
-    distinct pages (sessions without a valid time drop out).
-
-    The log is first reduced to one row per (user, day, session, page), so
-    the fan-out to tasks multiplies those rows, not every action.
-    """
-    ts = sessions.action_ts(actions)
-    per_page = (
-        actions.where(F.col("session_id").isNotNull() & F.col("user_id").isNotNull())
-        .groupBy("user_id", cohort.action_day(actions).alias("day"), "session_id", "page_id")
-        .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
-    )
-    return (
-        cohort.fan_out(per_page, matches)
-        .groupBy("task_id", "session_id")
-        .agg(
-            F.min("_first").alias("start_time"),
-            F.max("_last").alias("end_time"),
-            F.count_distinct("page_id").alias("page_count"),
-        )
-        .where(F.col("start_time").isNotNull())
-    )
-
-
 def task_category_counts(actions: DataFrame, matches: DataFrame) -> DataFrame:
     """Per task and category: click, order and pay rows of the cohort,
     counted per (user, day) before the fan-out to tasks."""
@@ -142,18 +118,19 @@ def write_task_reports(
         ids = [p.task_id for p in batch]
         tasks = task_frame(spark, batch)
         matches = cohort.user_tasks(users, tasks).persist(StorageLevel.MEMORY_AND_DISK)
-        profile = sessions.session_profile(task_session_summary(actions, matches)).persist(StorageLevel.MEMORY_AND_DISK)
+        summary = task_session_summary(actions, users, batch).persist(StorageLevel.MEMORY_AND_DISK)
+        profile = sessions.session_profile(summary)
         scores = categories.category_scores(task_category_counts(actions, matches))
         top = categories.top_categories(scores, TOP_CATEGORIES, BY).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write(sessions.histogram_for_keys(sessions.session_histogram(profile, BY), tasks, BY), "session_aggr_stat")
             quotas = sampling.hourly_quota(sessions.sessions_per_hour(profile, BY), SAMPLE_TARGET, BY)
             write(sampling.stratified_session_sample(profile, quotas, SAMPLE_TARGET, SAMPLE_SEED, BY), "session_random_extract")
-            profile.unpersist()
+            summary.unpersist()
             write(top, "top10_category")
             write(task_top_clicks(actions, matches, top), "top10_category_session")
         finally:
-            for kept in (profile, top, matches):
+            for kept in (summary, top, matches):
                 kept.unpersist()
     return written or {table: read_report(spark, database, table, []) for table in tables}
 
@@ -227,7 +204,7 @@ def task_cohort_sizes(actions: DataFrame, users: DataFrame, tasks: DataFrame) ->
             .groupBy("task_id")
             .agg(F.count_distinct("user_id").alias("users"), F.sum("_rows").alias("actions"))
         )
-        session_counts = task_session_summary(actions, matches).groupBy("task_id").agg(
+        session_counts = task_session_summary(actions, users, batch).groupBy("task_id").agg(
             F.count(F.lit(1)).alias("sessions")
         )
         frames.append(
