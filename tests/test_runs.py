@@ -143,3 +143,15 @@ def test_sessions_with_only_null_actions_have_a_label(spark):
     actions = actions_frame(spark, [("2026-03-02", 1, "s", 1, "2026-03-02 10:00:00", None, 1)])
     users = spark.createDataFrame([(1, "a", "f", 30, "x", 1)], schema.SITE_USERS)
     assert models.propensity_features(actions, users).first()["label"] == 0.0
+
+
+def test_a_merge_writes_only_the_sessions_that_it_touches(spark):
+    rows = [("2026-03-02", 1, f"s{s}", 1, "2026-03-02 23:00:00", "click", 1) for s in range(50)]
+    # The next day continues one session, delivers an action again and adds a late one.
+    rows += [("2026-03-03", 1, "s1", 1, "2026-03-03 00:10:00", "click", 1), ("2026-03-03", 1, "s2", 1, "2026-03-02 23:00:00", "click", 1),
+             ("2026-03-03", 1, "s3", 2, "2026-03-02 22:00:00", "click", 1)]
+    database = place()
+    summary = {r.session_id: (r.page_count, r.actions) for r in session_merge.merge_log_by_day(spark, actions_frame(spark, rows), database, buckets=2).collect()}
+    assert summary == {f"s{s}": (1, 1) for s in range(50)} | {"s1": (1, 2), "s3": (2, 2)}
+    written = spark.read.parquet(f"{database}/session_changes/*/merge_no=2").select("session_id").collect()
+    assert sorted(row[0] for row in written) == ["s1", "s3"]
