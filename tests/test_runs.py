@@ -155,3 +155,11 @@ def test_a_merge_writes_only_the_sessions_that_it_touches(spark):
     assert summary == {f"s{s}": (1, 1) for s in range(50)} | {"s1": (1, 2), "s3": (2, 2)}
     written = spark.read.parquet(f"{database}/session_changes/*/merge_no=2").select("session_id").collect()
     assert sorted(row[0] for row in written) == ["s1", "s3"]
+
+
+def test_propensity_features_move_the_log_once(spark):
+    actions = actions_frame(spark, [("2026-03-02", 1, "s", p, f"2026-03-02 10:00:0{p}", kind, 1) for p, kind in enumerate(("click", "pay", "order", "order"))])
+    features = models.propensity_features(actions, spark.createDataFrame([(1, "a", "f", 30, "x", 1)], schema.SITE_USERS))
+    assert features._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(session_id") == 1
+    row = features.first()
+    assert (row.label, row.clicks, row.orders, row.age, round(row.log_pages, 4)) == (1.0, 1.0, 2.0, 30.0, 1.3863)
