@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.draws import session_draw
@@ -30,22 +30,48 @@ def hourly_quota(per_hour: DataFrame, target: int = 50, by: Sequence[str] = ())
     return with_total.select(*by, "session_hour", "sessions", quota.alias("quota"))
 
 
+def _leading_zeros(draw: Column) -> Column:
+    """How many zeros a draw begins with: each one more makes it smaller than
+    all draws with fewer, and leaves about a sixteenth of them."""
+    return F.length(draw) - F.length(F.ltrim(draw, F.lit("0")))
+
+
+def sessions_near_quota(profile: DataFrame, quotas: DataFrame, seed: int = 42, by: Sequence[str] = ()) -> DataFrame:
+    """The sessions with an hour's smallest draws: its quota and, as a rule,
+    some times as many, however many sessions the hour has.
+
+    The smallest draws are those with most leading zeros. Counting an hour's
+    sessions by zeros tells how many a draw needs to be within the quota.
+    """
+    hour = [*by, "session_hour"]
+    draw = session_draw(F.col("session_id"), seed).alias("draw")
+    drawn = profile.select(*hour, "session_id", "start_time", "end_time", draw).withColumn("zeros", _leading_zeros(F.col("draw")))
+    down = Window.partitionBy(*hour).orderBy(F.desc("zeros"))
+    # One row for each date-hour, like the quotas.
+    needed = (
+        drawn.groupBy(*hour, "zeros")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+        .withColumn("so_far", F.sum("sessions").over(down))
+        .join(quotas.select(*hour, "quota"), hour)
+        .where(F.col("so_far") - F.col("sessions") < F.col("quota"))
+        .groupBy(*hour, "quota")
+        .agg(F.min("zeros").alias("least_zeros"))
+    )
+    return drawn.join(F.broadcast(needed), hour).where(F.col("zeros") >= F.col("least_zeros"))
+
+
 def stratified_session_sample(
     profile: DataFrame, quotas: DataFrame, target: int = 50, seed: int = 42, by: Sequence[str] = ()
 ) -> DataFrame:
     """The sampled sessions with their hour, start and end time.
 
-    No quota exceeds ``target`` (n_h <= N), so ranking with the literal bound
-    ``rn <= target`` first lets Spark keep only the best ``target`` rows per
-    hour in every partition before the shuffle (a partial window group limit);
-    a busy hour never lands whole in one task. The per-hour quota then trims
-    the at most ``target`` survivors.
+    Only sessions near the quota are moved and ranked, so a busy hour never
+    lands whole in one task. No quota exceeds ``target``.
     """
-    order = Window.partitionBy(*by, "session_hour").orderBy(F.col("draw"), F.col("session_id"))
-    ranked = (
-        profile.select(*by, "session_id", "session_hour", "start_time", "end_time", session_draw(F.col("session_id"), seed).alias("draw"))
+    order = Window.partitionBy(*by, "session_hour").orderBy("draw", "session_id")
+    return (
+        sessions_near_quota(profile, quotas, seed, by)
         .withColumn("rn", F.row_number().over(order))
-        .where(F.col("rn") <= F.lit(target))
+        .where((F.col("rn") <= F.col("quota")) & (F.col("rn") <= F.lit(target)))
+        .select(*by, "session_id", "session_hour", "start_time", "end_time")
     )
-    keyed = ranked.join(quotas.select(*by, "session_hour", "quota"), [*by, "session_hour"], "inner")
-    return keyed.where(F.col("rn") <= F.col("quota")).select(*by, "session_id", "session_hour", "start_time", "end_time")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from clickweave import sources
 from clickweave.functions.actions import is_action
 from clickweave.operators import categories, cohort, sampling, sessions
-from clickweave.plans.task_sessions import task_session_summary
+from clickweave.plans.task_sessions import session_task_sets, sessions_by_task, task_session_summary
 from clickweave.plans.tasks import TaskParams, collect_valid_tasks, load_task, task_frame, task_params
 from clickweave.session import dataset_tag, warehouse_root
 from clickweave.sinks.runs import read_run, write_run
@@ -118,19 +118,20 @@ def write_task_reports(
         ids = [p.task_id for p in batch]
         tasks = task_frame(spark, batch)
         matches = cohort.user_tasks(users, tasks).persist(StorageLevel.MEMORY_AND_DISK)
-        summary = task_session_summary(actions, users, batch).persist(StorageLevel.MEMORY_AND_DISK)
-        profile = sessions.session_profile(summary)
+        # Kept with about one row per session, which is repeated for its tasks whenever it is read.
+        sets = session_task_sets(actions, users, batch).persist(StorageLevel.MEMORY_AND_DISK)
+        profile = sessions.session_profile(sessions_by_task(sets, batch))
         scores = categories.category_scores(task_category_counts(actions, matches))
         top = categories.top_categories(scores, TOP_CATEGORIES, BY).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write(sessions.histogram_for_keys(sessions.session_histogram(profile, BY), tasks, BY), "session_aggr_stat")
             quotas = sampling.hourly_quota(sessions.sessions_per_hour(profile, BY), SAMPLE_TARGET, BY)
             write(sampling.stratified_session_sample(profile, quotas, SAMPLE_TARGET, SAMPLE_SEED, BY), "session_random_extract")
-            summary.unpersist()
+            sets.unpersist()
             write(top, "top10_category")
             write(task_top_clicks(actions, matches, top), "top10_category_session")
         finally:
-            for kept in (summary, top, matches):
+            for kept in (sets, top, matches):
                 kept.unpersist()
     return written or {table: read_report(spark, database, table, []) for table in tables}
 

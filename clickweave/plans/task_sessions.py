@@ -4,7 +4,7 @@ A row of the log belongs to a set of tasks: those whose ages its user meets and
 whose dates hold its log day. Such a set is written as bits of whole numbers,
 so a row stays one row, however many tasks want it. A session's rows meet in
 one place, where they shrink to a row or two; only these are repeated for each
-task, and nothing needs to move after that.
+task, and nothing needs to be moved, sorted or held in memory after that.
 """
 
 from __future__ import annotations
@@ -37,8 +37,12 @@ def task_bits(params: list[TaskParams], bounds: Callable[[TaskParams], tuple], h
     return numbers
 
 
+def _any_shared(left: list[Column], right: list[Column]) -> Column:
+    return reduce(or_, [one.bitwiseAND(other) != 0 for one, other in zip(left, right)])
+
+
 def _share_a_task(left: list[str], right: list[str]) -> Column:
-    return reduce(or_, [F.col(one).bitwiseAND(F.col(other)) != 0 for one, other in zip(left, right)])
+    return _any_shared([F.col(name) for name in left], [F.col(name) for name in right])
 
 
 def user_task_sets(users: DataFrame, params: list[TaskParams], names: list[str]) -> DataFrame:
@@ -50,11 +54,11 @@ def user_task_sets(users: DataFrame, params: list[TaskParams], names: list[str])
     return known.groupBy("user_id").agg(*[F.bit_or(name).alias(name) for name in names]).repartition(parts)
 
 
-def task_session_summary(actions: DataFrame, users: DataFrame, params: list[TaskParams]) -> DataFrame:
-    """Per task and session of its cohort: first and last valid time and
-    distinct pages (sessions without a valid time drop out)."""
+def session_task_sets(actions: DataFrame, users: DataFrame, params: list[TaskParams]) -> DataFrame:
+    """The summaries of ``task_session_summary`` with tasks that see a session
+    alike in one row, nearly always all of them: the form to keep."""
     numbers = range(-(-len(params) // NUMBER_BITS))
-    tasks, of_user, new, one = ([f"_{name}_{i}" for i in numbers] for name in ("tasks", "of_user", "new", "one"))
+    tasks, of_user, new = ([f"_{name}_{i}" for i in numbers] for name in ("tasks", "of_user", "new"))
     dates = task_bits(params, lambda task: (task.min_date, task.max_date), lambda first, last: in_dates(F.col("day"), F.lit(first), F.lit(last)))
     rows = (
         actions.where(F.col("session_id").isNotNull() & F.col("user_id").isNotNull())
@@ -78,15 +82,41 @@ def task_session_summary(actions: DataFrame, users: DataFrame, params: list[Task
         ],
     )
     per_set = counted.groupBy("session_id", *tasks, *new).agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count(F.lit(1)).alias("pages"))
-    each = [[task.task_id] + [1 << place % NUMBER_BITS if place // NUMBER_BITS == i else 0 for i in numbers] for place, task in enumerate(params)]
-    places = actions.sparkSession.createDataFrame(each, ", ".join(f"{name} bigint" for name in ["task_id", *one]))
-    return (
-        per_set.join(F.broadcast(places), _share_a_task(tasks, one))
-        .groupBy("task_id", "session_id")
-        .agg(
-            F.min("first").alias("start_time"),
-            F.max("last").alias("end_time"),
-            F.sum(F.when(_share_a_task(new, one), F.col("pages")).otherwise(0)).alias("page_count"),
+    parts = per_set.groupBy("session_id").agg(F.collect_list(F.struct(*tasks, *new, "first", "last", "pages")).alias("parts"))
+
+    def summary(sets: list[Column], start: Column, end: Column, pages: Column) -> Column:
+        return F.struct(*[bits.alias(name) for bits, name in zip(sets, tasks)], start.alias("start_time"), end.alias("end_time"), pages.alias("page_count"))
+
+    def of_one_task(place: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % NUMBER_BITS)
+        task = [F.when(F.floor(place / NUMBER_BITS) == i, bit).otherwise(nothing) for i in numbers]
+        own = F.filter("parts", lambda part: _any_shared([part[name] for name in tasks], task))
+        counted = F.filter("parts", lambda part: _any_shared([part[name] for name in new], task))
+        return summary(
+            task,
+            F.array_min(F.transform(own, lambda part: part["first"])),
+            F.array_max(F.transform(own, lambda part: part["last"])),
+            F.aggregate(counted, nothing, lambda total, part: total + part["pages"]),
         )
-        .where(F.col("start_time").isNotNull())
-    )
+
+    # A single part is the same for all its tasks, and new to all of them or, without a page, to none.
+    only = F.col("parts")[0]
+    has_pages = reduce(or_, [only[name] != 0 for name in new])
+    alike = F.array(summary([only[name] for name in tasks], only["first"], only["last"], F.when(has_pages, only["pages"]).otherwise(nothing)))
+    each = F.transform(F.sequence(F.lit(0), F.lit(len(params) - 1)), of_one_task)
+    return parts.select("session_id", F.inline(F.when(F.size("parts") == 1, alike).otherwise(each))).where(F.col("start_time").isNotNull())
+
+
+def sessions_by_task(sets: DataFrame, params: list[TaskParams]) -> DataFrame:
+    """The rows of ``session_task_sets``, one for each task."""
+    numbers = range(-(-len(params) // NUMBER_BITS))
+    tasks, one = ([f"_{name}_{i}" for i in numbers] for name in ("tasks", "one"))
+    each = [[task.task_id] + [1 << place % NUMBER_BITS if place // NUMBER_BITS == i else 0 for i in numbers] for place, task in enumerate(params)]
+    places = sets.sparkSession.createDataFrame(each, ", ".join(f"{name} bigint" for name in ["task_id", *one]))
+    return sets.join(F.broadcast(places), _share_a_task(tasks, one)).select("task_id", "session_id", "start_time", "end_time", "page_count")
+
+
+def task_session_summary(actions: DataFrame, users: DataFrame, params: list[TaskParams]) -> DataFrame:
+    """Per task and session of its cohort: first and last valid time and
+    distinct pages (sessions without a valid time drop out)."""
+    return sessions_by_task(session_task_sets(actions, users, params), params)

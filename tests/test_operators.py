@@ -4,6 +4,7 @@ parameters, sampling laws, co-click pairs and the daily session merge."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import itertools
 import os
 import tempfile
@@ -105,6 +106,20 @@ def test_sample_meets_quotas_and_ignores_partitioning(spark):
     assert len(set(results[0])) == len(results[0]) and 50 <= len(results[0]) <= 56
 
 
+def test_sample_ranks_only_sessions_with_small_draws(spark):
+    """Of a busy hour's sessions, made up for the test, few may be moved and ranked."""
+    names = [f"s{i}" for i in range(20_000)]
+    summary = spark.createDataFrame([(name,) for name in names], "session_id string").selectExpr(
+        "session_id", "timestamp_ntz'2026-03-02 10:00:00' start_time", "timestamp_ntz'2026-03-02 10:05:00' end_time", "3L page_count")
+    profile = sessions.session_profile(summary.repartition(64))
+    quotas = sampling.hourly_quota(sessions.sessions_per_hour(profile), 50)
+    sample = sampling.stratified_session_sample(profile, quotas, 50, 42)
+    smallest = sorted(names, key=lambda name: hashlib.md5(f"42:{name}".encode()).hexdigest())[:50]
+    assert sorted(row.session_id for row in sample.collect()) == sorted(smallest)
+    ranked = sampling.sessions_near_quota(profile, quotas, 42)
+    assert 50 <= ranked.count() <= 50 * 40
+
+
 def test_co_click_pairs_match_brute_force(spark):
     rows = []
     for s in range(60):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from clickweave import schema
-from clickweave.plans.task_sessions import task_session_summary
+from clickweave.plans.task_sessions import session_task_sets, task_session_summary
 from clickweave.plans.tasks import TaskParams
 from tests.test_operators import actions_frame
 
@@ -44,3 +44,9 @@ def test_rows_are_not_moved_once_for_each_task(spark):
     summary = task_session_summary(actions, people, [TaskParams(i, 0, 99, None, None) for i in range(20)])
     summary.collect()
     assert "hashpartitioning(task_id" not in summary._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_session_is_kept_once_for_all_tasks(spark):
+    _, _, actions, people = made_up_tables(spark)
+    kept = session_task_sets(actions.where("page_id is not null"), people, [TaskParams(i, 0, 99, None, None) for i in range(20)])
+    assert sorted(row.session_id for row in kept.collect()) == ["s0", "s1", "s2"]
