@@ -3,8 +3,8 @@
 A row of the log belongs to a set of tasks: those whose ages its user meets and
 whose dates hold its log day. Such a set is written as bits of whole numbers,
 so a row stays one row, however many tasks want it. A session's rows meet in
-one place, where they shrink to a row or two; only these are repeated for each
-task, and nothing needs to be moved, sorted or held in memory after that.
+one place, where they shrink to a row or two; only these are joined to the
+users and, at last, repeated for each task.
 """
 
 from __future__ import annotations
@@ -56,55 +56,53 @@ def user_task_sets(users: DataFrame, params: list[TaskParams], names: list[str])
 
 def session_task_sets(actions: DataFrame, users: DataFrame, params: list[TaskParams]) -> DataFrame:
     """The summaries of ``task_session_summary`` with tasks that see a session
-    alike in one row, nearly always all of them: the form to keep."""
+    alike in one row, nearly always all of them: the form to keep.
+
+    Rows shrink to one for each session and user before they meet the users,
+    so a user with very many actions brings only sessions there. Pages are
+    listed only where a session has several such rows, which may share some.
+    """
     numbers = range(-(-len(params) // NUMBER_BITS))
-    tasks, of_user, new = ([f"_{name}_{i}" for i in numbers] for name in ("tasks", "of_user", "new"))
+    tasks, of_user = ([f"_{name}_{i}" for i in numbers] for name in ("tasks", "of_user"))
     dates = task_bits(params, lambda task: (task.min_date, task.max_date), lambda first, last: in_dates(F.col("day"), F.lit(first), F.lit(last)))
-    rows = (
+    visits = (
         actions.where(F.col("session_id").isNotNull() & F.col("user_id").isNotNull())
         .select("user_id", "session_id", "page_id", action_ts(actions).alias("ts"), action_day(actions).alias("day"))
         .select("user_id", "session_id", "page_id", "ts", *[bits.alias(name) for bits, name in zip(dates, tasks)])
+        .where(reduce(or_, [F.col(name) != 0 for name in tasks]))
+        .repartition("session_id")
+        .groupBy("session_id", "user_id", *tasks)
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.collect_set("page_id").alias("pages"))
+    )
+    several = F.count(F.lit(1)).over(Window.partitionBy("session_id")) > 1
+    parts = (
+        visits.select("session_id", "user_id", *tasks, "first", "last", F.size("pages").cast("bigint").alias("page_count"), F.when(several, F.col("pages")).alias("pages"))
         .join(user_task_sets(users, params, of_user), "user_id")
         .where(_share_a_task(tasks, of_user))
-        .select("session_id", "page_id", "ts", *[F.col(day).bitwiseAND(F.col(user)).alias(day) for day, user in zip(tasks, of_user)])
-    )
-    per_page = rows.repartition("session_id").groupBy("session_id", "page_id", *tasks).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    # A page seen under several sets counts once for each task: under the first set that has the task.
-    before = Window.partitionBy("session_id", "page_id").orderBy(*tasks).rowsBetween(Window.unboundedPreceding, -1)
-    nothing = F.lit(0).cast("bigint")
-    counted = per_page.select(
-        "*",
-        *[
-            F.when(F.col("page_id").isNull(), nothing)
-            .otherwise(F.col(name).bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or(name).over(before), nothing))))
-            .alias(fresh)
-            for name, fresh in zip(tasks, new)
-        ],
+        .select("session_id", *[F.col(day).bitwiseAND(F.col(user)).alias(day) for day, user in zip(tasks, of_user)], "first", "last", "page_count", "pages")
+        .groupBy("session_id")
+        .agg(F.collect_list(F.struct(*tasks, "first", "last", "page_count", "pages")).alias("parts"))
     )
-    per_set = counted.groupBy("session_id", *tasks, *new).agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count(F.lit(1)).alias("pages"))
-    parts = per_set.groupBy("session_id").agg(F.collect_list(F.struct(*tasks, *new, "first", "last", "pages")).alias("parts"))
 
-    def summary(sets: list[Column], start: Column, end: Column, pages: Column) -> Column:
-        return F.struct(*[bits.alias(name) for bits, name in zip(sets, tasks)], start.alias("start_time"), end.alias("end_time"), pages.alias("page_count"))
+    def summary(sets: list[Column], own: Column) -> Column:
+        """What these parts of a session add up to."""
+        listed = F.size(F.array_distinct(F.flatten(F.transform(own, lambda part: part["pages"])))).cast("bigint")
+        return F.struct(
+            *[bits.alias(name) for bits, name in zip(sets, tasks)],
+            F.array_min(F.transform(own, lambda part: part["first"])).alias("start_time"),
+            F.array_max(F.transform(own, lambda part: part["last"])).alias("end_time"),
+            F.when(F.size(own) == 1, F.get(own, F.lit(0))["page_count"]).otherwise(listed).alias("page_count"),
+        )
 
     def of_one_task(place: Column) -> Column:
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % NUMBER_BITS)
-        task = [F.when(F.floor(place / NUMBER_BITS) == i, bit).otherwise(nothing) for i in numbers]
-        own = F.filter("parts", lambda part: _any_shared([part[name] for name in tasks], task))
-        counted = F.filter("parts", lambda part: _any_shared([part[name] for name in new], task))
-        return summary(
-            task,
-            F.array_min(F.transform(own, lambda part: part["first"])),
-            F.array_max(F.transform(own, lambda part: part["last"])),
-            F.aggregate(counted, nothing, lambda total, part: total + part["pages"]),
-        )
+        task = [F.when(F.floor(place / NUMBER_BITS) == i, bit).otherwise(F.lit(0).cast("bigint")) for i in numbers]
+        return summary(task, F.filter("parts", lambda part: _any_shared([part[name] for name in tasks], task)))
 
-    # A single part is the same for all its tasks, and new to all of them or, without a page, to none.
-    only = F.col("parts")[0]
-    has_pages = reduce(or_, [only[name] != 0 for name in new])
-    alike = F.array(summary([only[name] for name in tasks], only["first"], only["last"], F.when(has_pages, only["pages"]).otherwise(nothing)))
+    sets = F.array_distinct(F.transform("parts", lambda part: F.struct(*[part[name] for name in tasks])))
+    alike = F.array(summary([F.col("parts")[0][name] for name in tasks], F.col("parts")))
     each = F.transform(F.sequence(F.lit(0), F.lit(len(params) - 1)), of_one_task)
-    return parts.select("session_id", F.inline(F.when(F.size("parts") == 1, alike).otherwise(each))).where(F.col("start_time").isNotNull())
+    return parts.select("session_id", F.inline(F.when(F.size(sets) == 1, alike).otherwise(each))).where(F.col("start_time").isNotNull())
 
 
 def sessions_by_task(sets: DataFrame, params: list[TaskParams]) -> DataFrame:

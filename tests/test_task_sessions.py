@@ -50,3 +50,9 @@ def test_a_session_is_kept_once_for_all_tasks(spark):
     _, _, actions, people = made_up_tables(spark)
     kept = session_task_sets(actions.where("page_id is not null"), people, [TaskParams(i, 0, 99, None, None) for i in range(20)])
     assert sorted(row.session_id for row in kept.collect()) == ["s0", "s1", "s2"]
+
+
+def test_users_are_joined_to_sessions_not_to_actions(spark):
+    _, _, actions, people = made_up_tables(spark)
+    plan = session_task_sets(actions, people, [TaskParams(1, 0, 99, None, None)])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [session_id" in plan.split("Join Inner")[1]
