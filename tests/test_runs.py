@@ -169,3 +169,10 @@ def test_few_stored_rows_pass_the_filter_of_a_busy_day(spark):
     rows, stored = spark.range(300_000), spark.range(299_000, 400_000)
     picked = session_merge.may_match(stored, rows, "id")
     assert picked.where("id < 300000").count() == 1000 and picked.count() < 2000
+
+
+def test_segments_do_not_read_the_log_again(spark):
+    actions = actions_frame(spark, [("2026-03-02", 1, f"s{i}", i % 3, f"2026-03-02 10:00:{i:02}", "click", 1) for i in range(20)])
+    segments = models.session_segments(actions, k=2)
+    assert segments.count() == 20
+    assert "Exchange" not in segments._jdf.queryExecution().executedPlan().toString()
