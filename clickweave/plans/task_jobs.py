@@ -10,8 +10,8 @@ range, actions within its log days) and writes:
 * ``top10_category_session`` - every cohort click on those categories.
 
 All tasks of a run share one plan: the log is scanned and joined to the users
-once, each joined row is matched against the broadcast table of task bounds,
-and every aggregate groups by ``task_id``. Thirty tasks therefore cost about
+once, each row carries the set of tasks that want it, and only what is left
+after counting is repeated for each task. Thirty tasks therefore cost about
 one pass over the log, not thirty.
 """
 
@@ -26,7 +26,15 @@ from pyspark.sql import functions as F
 from clickweave import sources
 from clickweave.functions.actions import is_action
 from clickweave.operators import categories, cohort, sampling, sessions
-from clickweave.plans.task_sessions import session_task_sets, sessions_by_task, task_session_summary
+from clickweave.plans.task_sessions import (
+    for_each_task,
+    for_user_records,
+    session_task_sets,
+    sessions_by_task,
+    set_names,
+    task_session_summary,
+    with_day_tasks,
+)
 from clickweave.plans.tasks import TaskParams, collect_valid_tasks, load_task, task_frame, task_params
 from clickweave.session import dataset_tag, warehouse_root
 from clickweave.sinks.runs import read_run, write_run
@@ -53,45 +61,36 @@ def _batches(params: list[TaskParams], size: int) -> list[list[TaskParams]]:
     return [params[i : i + size] for i in range(0, len(params), size)]
 
 
-def task_category_counts(actions: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per task and category: click, order and pay rows of the cohort,
-    counted per (user, day) before the fan-out to tasks."""
-    dated = actions.where(F.col("user_id").isNotNull()).withColumn("day", cohort.action_day(actions))
-    rows = categories.action_categories(dated, by=("user_id", "day"))
-    per_user_day = rows.groupBy("user_id", "day", "category_id").agg(
-        *[F.count_if(F.col("action") == F.lit(a)).alias(f"{a}_count") for a in ("click", "order", "pay")]
-    )
-    return (
-        cohort.fan_out(per_user_day, matches)
-        .groupBy("task_id", "category_id")
-        .agg(*[F.sum(f"{a}_count").cast("bigint").alias(f"{a}_count") for a in ("click", "order", "pay")])
-    )
+def task_category_counts(actions: DataFrame, users: DataFrame, params: list[TaskParams]) -> DataFrame:
+    """Per task and category: click, order and pay rows of the cohort.
+
+    Rows are counted per user before they meet the users, and then per set of
+    tasks that see them alike; only these few counts are repeated for each task.
+    """
+    tasks, counts = set_names(params, "tasks"), [f"{a}_count" for a in ("click", "order", "pay")]
+    dated = with_day_tasks(actions.where(F.col("user_id").isNotNull()), params, tasks)
+    per_user = categories.category_action_counts(dated, by=("user_id", *tasks))
+    alike = for_user_records(per_user, users, params, tasks).groupBy(*tasks, "category_id").agg(*[F.sum(c).alias(c) for c in counts])
+    return for_each_task(alike, params).groupBy("task_id", "category_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
 
 
-def task_top_clicks(actions: DataFrame, matches: DataFrame, top: DataFrame) -> DataFrame:
+def task_top_clicks(actions: DataFrame, users: DataFrame, params: list[TaskParams], top: DataFrame) -> DataFrame:
     """One row per cohort click on one of its task's leading categories,
     with that category's click total. ``top`` holds at most ten rows per task
     of the batch, so it is broadcast; clicks on categories that lead no task
-    are dropped before the fan-out."""
-    leaders = F.broadcast(top.select("task_id", "category_id", "click_count"))
+    are dropped before they meet the users."""
+    tasks = set_names(params, "tasks")
     leading = F.broadcast(top.select("category_id").distinct())
-    clicks = (
-        actions.where(
-            is_action("click")
-            & F.col("session_id").isNotNull()
-            & F.col("click_category_id").isNotNull()
-            & F.col("user_id").isNotNull()
-        )
-        .select(
-            "user_id",
-            cohort.action_day(actions).alias("day"),
-            "session_id",
-            F.col("click_category_id").alias("category_id"),
-        )
-        .join(leading, "category_id", "left_semi")
-    )
+    clicks = actions.where(
+        is_action("click")
+        & F.col("session_id").isNotNull()
+        & F.col("click_category_id").isNotNull()
+        & F.col("user_id").isNotNull()
+    ).select("action_date", "user_id", "session_id", F.col("click_category_id").alias("category_id"))
+    wanted = with_day_tasks(clicks.join(leading, "category_id", "left_semi"), params, tasks).drop("action_date")
+    leaders = F.broadcast(top.select("task_id", "category_id", "click_count"))
     return (
-        cohort.fan_out(clicks, matches)
+        for_each_task(for_user_records(wanted, users, params, tasks), params)
         .join(leaders, ["task_id", "category_id"], "inner")
         .select("task_id", "category_id", "session_id", "click_count")
     )
@@ -117,11 +116,10 @@ def write_task_reports(
     for batch in _batches(params, cohort.MAX_TASKS_PER_BATCH):
         ids = [p.task_id for p in batch]
         tasks = task_frame(spark, batch)
-        matches = cohort.user_tasks(users, tasks).persist(StorageLevel.MEMORY_AND_DISK)
         # Kept with about one row per session, which is repeated for its tasks whenever it is read.
         sets = session_task_sets(actions, users, batch).persist(StorageLevel.MEMORY_AND_DISK)
         profile = sessions.session_profile(sessions_by_task(sets, batch))
-        scores = categories.category_scores(task_category_counts(actions, matches))
+        scores = categories.category_scores(task_category_counts(actions, users, batch))
         top = categories.top_categories(scores, TOP_CATEGORIES, BY).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write(sessions.histogram_for_keys(sessions.session_histogram(profile, BY), tasks, BY), "session_aggr_stat")
@@ -129,9 +127,9 @@ def write_task_reports(
             write(sampling.stratified_session_sample(profile, quotas, SAMPLE_TARGET, SAMPLE_SEED, BY), "session_random_extract")
             sets.unpersist()
             write(top, "top10_category")
-            write(task_top_clicks(actions, matches, top), "top10_category_session")
+            write(task_top_clicks(actions, users, batch, top), "top10_category_session")
         finally:
-            for kept in (sets, top, matches):
+            for kept in (sets, top):
                 kept.unpersist()
     return written or {table: read_report(spark, database, table, []) for table in tables}
 

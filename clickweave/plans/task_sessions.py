@@ -13,7 +13,7 @@ from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.operators.cohort import action_day, in_dates
@@ -45,10 +45,53 @@ def _share_a_task(left: list[str], right: list[str]) -> Column:
     return _any_shared([F.col(name) for name in left], [F.col(name) for name in right])
 
 
+def set_names(params: list[TaskParams], name: str) -> list[str]:
+    """The columns that hold a set of these tasks."""
+    return [f"_{name}_{i}" for i in range(-(-len(params) // NUMBER_BITS))]
+
+
+def with_day_tasks(actions: DataFrame, params: list[TaskParams], names: list[str]) -> DataFrame:
+    """The actions on log days that some task wants, with the tasks whose dates hold the day.
+
+    Dates are read and compared once for each day of the log, not for each
+    action: the log meets a table of its own days, which is broadcast.
+    """
+    days = actions.select("action_date").distinct().select(F.col("action_date").alias("_logged"), action_day(actions).alias("_day"))
+    wanted = (
+        days.join(F.broadcast(task_places(actions.sparkSession, params, names)), in_dates(F.col("_day"), F.col("min_date"), F.col("max_date")))
+        .groupBy("_logged")
+        .agg(*[F.bit_or(name).alias(name) for name in names])
+    )
+    return actions.join(F.broadcast(wanted), F.col("action_date").eqNullSafe(F.col("_logged"))).drop("_logged")
+
+
+def record_task_sets(users: DataFrame, params: list[TaskParams], names: list[str]) -> DataFrame:
+    """Per user record with an age, the tasks whose age range holds it."""
+    ages = task_bits(params, lambda task: (task.min_age, task.max_age), lambda low, high: F.col("age").between(low, high))
+    return users.where(F.col("age").isNotNull()).select("user_id", *[bits.alias(name) for bits, name in zip(ages, names)])
+
+
+def for_user_records(rows: DataFrame, users: DataFrame, params: list[TaskParams], names: list[str]) -> DataFrame:
+    """Rows with ``user_id``, once for each record of the user that shares a
+    task with the row's set in ``names``, which shrinks to the shared tasks."""
+    of_user = set_names(params, "of_user")
+    shared = [F.col(row).bitwiseAND(F.col(user)).alias(row) for row, user in zip(names, of_user)]
+    others = [name for name in rows.columns if name not in names]
+    return rows.join(record_task_sets(users, params, of_user), "user_id").where(_share_a_task(names, of_user)).select(*others, *shared)
+
+
+def task_places(spark: SparkSession, params: list[TaskParams], names: list[str]) -> DataFrame:
+    """Each task with its dates and the set that holds only it."""
+    each = [
+        [task.task_id, task.min_date, task.max_date] + [1 << place % NUMBER_BITS if place // NUMBER_BITS == i else 0 for i in range(len(names))]
+        for place, task in enumerate(params)
+    ]
+    return spark.createDataFrame(each, ", ".join(["task_id bigint, min_date date, max_date date", *[f"{name} bigint" for name in names]]))
+
+
 def user_task_sets(users: DataFrame, params: list[TaskParams], names: list[str]) -> DataFrame:
     """Per user, the tasks whose age range holds the age in any of the user's records."""
-    ages = task_bits(params, lambda task: (task.min_age, task.max_age), lambda low, high: F.col("age").between(low, high))
-    known = users.where(F.col("age").isNotNull()).select("user_id", *[bits.alias(name) for bits, name in zip(ages, names)])
+    known = record_task_sets(users, params, names)
     # Dealt by number, so that the join by user shuffles for itself, which lets Spark split a hot user.
     parts = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return known.groupBy("user_id").agg(*[F.bit_or(name).alias(name) for name in names]).repartition(parts)
@@ -62,14 +105,11 @@ def session_task_sets(actions: DataFrame, users: DataFrame, params: list[TaskPar
     so a user with very many actions brings only sessions there. Pages are
     listed only where a session has several such rows, which may share some.
     """
-    numbers = range(-(-len(params) // NUMBER_BITS))
-    tasks, of_user = ([f"_{name}_{i}" for i in numbers] for name in ("tasks", "of_user"))
-    dates = task_bits(params, lambda task: (task.min_date, task.max_date), lambda first, last: in_dates(F.col("day"), F.lit(first), F.lit(last)))
+    tasks, of_user = set_names(params, "tasks"), set_names(params, "of_user")
+    numbers = range(len(tasks))
     visits = (
-        actions.where(F.col("session_id").isNotNull() & F.col("user_id").isNotNull())
-        .select("user_id", "session_id", "page_id", action_ts(actions).alias("ts"), action_day(actions).alias("day"))
-        .select("user_id", "session_id", "page_id", "ts", *[bits.alias(name) for bits, name in zip(dates, tasks)])
-        .where(reduce(or_, [F.col(name) != 0 for name in tasks]))
+        with_day_tasks(actions.where(F.col("session_id").isNotNull() & F.col("user_id").isNotNull()), params, tasks)
+        .select("user_id", "session_id", "page_id", action_ts(actions).alias("ts"), *tasks)
         .repartition("session_id")
         .groupBy("session_id", "user_id", *tasks)
         .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.collect_set("page_id").alias("pages"))
@@ -105,13 +145,15 @@ def session_task_sets(actions: DataFrame, users: DataFrame, params: list[TaskPar
     return parts.select("session_id", F.inline(F.when(F.size(sets) == 1, alike).otherwise(each))).where(F.col("start_time").isNotNull())
 
 
+def for_each_task(rows: DataFrame, params: list[TaskParams]) -> DataFrame:
+    """Rows with a set of tasks, repeated for each task in it as ``task_id``."""
+    tasks, one = set_names(params, "tasks"), set_names(params, "one")
+    return rows.join(F.broadcast(task_places(rows.sparkSession, params, one).drop("min_date", "max_date")), _share_a_task(tasks, one)).drop(*tasks, *one)
+
+
 def sessions_by_task(sets: DataFrame, params: list[TaskParams]) -> DataFrame:
     """The rows of ``session_task_sets``, one for each task."""
-    numbers = range(-(-len(params) // NUMBER_BITS))
-    tasks, one = ([f"_{name}_{i}" for i in numbers] for name in ("tasks", "one"))
-    each = [[task.task_id] + [1 << place % NUMBER_BITS if place // NUMBER_BITS == i else 0 for i in numbers] for place, task in enumerate(params)]
-    places = sets.sparkSession.createDataFrame(each, ", ".join(f"{name} bigint" for name in ["task_id", *one]))
-    return sets.join(F.broadcast(places), _share_a_task(tasks, one)).select("task_id", "session_id", "start_time", "end_time", "page_count")
+    return for_each_task(sets, params).select("task_id", "session_id", "start_time", "end_time", "page_count")
 
 
 def task_session_summary(actions: DataFrame, users: DataFrame, params: list[TaskParams]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from clickweave import schema
+from clickweave.plans.task_jobs import task_category_counts, task_top_clicks
 from clickweave.plans.task_sessions import session_task_sets, task_session_summary
 from clickweave.plans.tasks import TaskParams
 from tests.test_operators import actions_frame
@@ -56,3 +57,27 @@ def test_users_are_joined_to_sessions_not_to_actions(spark):
     _, _, actions, people = made_up_tables(spark)
     plan = session_task_sets(actions, people, [TaskParams(1, 0, 99, None, None)])._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [session_id" in plan.split("Join Inner")[1]
+
+
+def test_dates_are_read_once_for_each_day_not_for_each_action(spark):
+    _, _, actions, people = made_up_tables(spark)
+    tasks = [TaskParams(i, 0, 99, dt.date.fromisoformat(DAYS[i % 2]), None) for i in range(20)]
+    for frame in (session_task_sets(actions, people, tasks), task_category_counts(actions, people, tasks)):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        dated = [line for line in plan.splitlines() if "gettimestamp" in line.lower() or "to_date" in line.lower()]
+        assert len(dated) == 1 and "Aggregate [action_date" in dated[0]
+
+
+def test_category_counts_of_many_tasks(spark):
+    rows, users, actions, people = made_up_tables(spark)
+    tasks = [TaskParams(i, i % 65, i % 65 + 20, None, dt.date.fromisoformat(DAYS[i % 3])) for i in range(130)]
+    expected = {}
+    for task in tasks:
+        # A user with two records in range counts twice.
+        clicks = sum(task.min_age <= (age or -1) <= task.max_age for day, user, *_ in rows if day in DAYS and day <= str(task.max_date) for one, age in users if one == user)
+        if clicks:
+            expected[task.task_id] = clicks
+    assert {r.task_id: r.click_count for r in task_category_counts(actions, people, tasks).collect()} == expected
+    top = spark.createDataFrame([(task.task_id, 1, 5) for task in tasks], "task_id long, category_id long, click_count long")
+    listed = task_top_clicks(actions, people, tasks, top).groupBy("task_id").count().collect()
+    assert {r.task_id: r["count"] for r in listed} == expected
